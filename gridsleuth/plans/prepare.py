@@ -81,9 +81,10 @@ class ReadingsPrep:
         self.magnitude = FirstSeenCodes.fit(kept, "magnitude", order="line_no")
         return self
 
-    def features(self, parsed: DataFrame) -> DataFrame:
+    def features(self, parsed: DataFrame, keep=()) -> DataFrame:
+        """Prepared feature columns; ``keep`` names parsed columns passed through."""
         filled = F.coalesce(F.col("val_num"), F.lit(self.val_mean).cast("double"))
-        return parsed.select(
+        return parsed.select(*keep,
             "supply_key", "line_no",
             self.scaler.scaled("year", F.col("y").cast("double")).alias("year"),
             *slot_features(F.col("m"), F.col("d"), F.col("slot")),

@@ -71,3 +71,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(p))
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and return the reloaded frame."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
