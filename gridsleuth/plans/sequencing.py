@@ -225,3 +225,20 @@ SELECT fc.supply_key, CAST((SELECT count(*) FROM s WHERE s.supply_key = fc.suppl
   avg(abs(fc.v - prof.m)) AS rec_error
 FROM full_cells fc JOIN prof USING (pos, i) GROUP BY fc.supply_key
 """
+
+READINGS_THRESHOLD_SCREEN_SQL = f"""
+WITH st AS ({_STEPS_SQL}),
+lim AS (SELECT CAST(least(floor(count(*) / count(DISTINCT supply_key)), {DEFAULT_CAP}) AS INTEGER) AS L FROM st),
+s AS (SELECT supply_key, pos, coalesce(val, 0.0) AS v FROM st WHERE pos <= (SELECT L FROM lim)),
+keys AS (SELECT DISTINCT supply_key FROM st),
+reg AS (SELECT supply_key FROM keys WHERE supply_key IN (SELECT supply_key FROM ({LABELS_SQL}) WHERE cluster = 2)),
+grid AS (SELECT k.supply_key, p.pos FROM keys k, range(1, (SELECT L FROM lim) + 1) p(pos)),
+cells AS (SELECT g.supply_key, g.pos, coalesce(s.v, 0.0) AS v FROM grid g LEFT JOIN s USING (supply_key, pos)),
+prof AS (SELECT pos, sum(v) / (SELECT count(*) FROM reg) AS m FROM cells
+         WHERE supply_key IN (SELECT supply_key FROM reg) GROUP BY pos),
+err AS (SELECT supply_key, avg(abs(v - m)) AS error FROM cells JOIN prof USING (pos) GROUP BY supply_key),
+t AS (SELECT avg(error) + 0.5 * stddev_pop(error) AS threshold FROM err
+      WHERE error <> 0 AND supply_key IN (SELECT supply_key FROM reg))
+SELECT supply_key, error, threshold, CAST(coalesce(error <> 0 AND error >= threshold, false) AS INTEGER) AS flag
+FROM err, t
+"""

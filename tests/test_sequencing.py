@@ -19,3 +19,8 @@ CASES = [
 @pytest.mark.parametrize("job,sql,key", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql(spark, sf_small, job, sql, key):
     spark_vs_sql(spark, sf_small, job(spark, sf_small), sql, key, rtol=1e-7, atol=1e-9)
+
+
+def test_readings_screen_matches_sql(spark, sf_small):
+    spark_vs_sql(spark, sf_small, S.readings_threshold_screen(spark, sf_small),
+                 S.READINGS_THRESHOLD_SCREEN_SQL, ["supply_key"], rtol=1e-7, atol=1e-9)
