@@ -22,6 +22,9 @@ from pyspark.sql import DataFrame
 from ..session import cut_lineage
 
 
+MIN_SHARD_ROWS = 64
+
+
 def pack(state: dict[str, np.ndarray]) -> bytes:
     buf = io.BytesIO()
     np.savez(buf, **state)
@@ -158,10 +161,13 @@ def params_of(state: dict) -> tuple[dict, dict]:
 
 def fit(train: DataFrame, kernel, params: dict, extra: dict | None, *, key: str, rounds: int,
         cfg: AdamConfig, seed: int = 42, local_epochs: int = 1, batch_size: int = 32,
-        n_shards: int = 8, validation: DataFrame | None = None, patience: int | None = None):
+        n_shards: int | None = None, validation: DataFrame | None = None, patience: int | None = None):
     """Train for up to ``rounds`` rounds; keep the state with the lowest validation loss.
 
     Returns (best state, history rows ``(epoch, train_loss, val_loss)``)."""
+    if not n_shards:
+        n = train.count()
+        n_shards = max(1, min(train.sparkSession.sparkContext.defaultParallelism, n // MIN_SHARD_ROWS))
     shards = shard(train, key, n_shards)
     val = cut_lineage(validation) if validation is not None else None
     state = initial_state(params, extra)
