@@ -28,7 +28,8 @@ def class_code(col) -> Column:
 
 def class_name(code) -> Column:
     c = F.col(code) if isinstance(code, str) else code
-    return F.element_at(F.array(*[F.lit(n) for n in CLASS_NAMES]), c + 1)
+    # Guard the null code explicitly: element_at must never see a null index.
+    return F.when(c.isNotNull(), F.element_at(F.array(*[F.lit(n) for n in CLASS_NAMES]), c + 1))
 
 
 def prepare_labels(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
