@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions import parse as P
 from ..functions.cyclic import date_features, datetime_features, slot_features
-from ..operators.encoders import FirstSeenCodes, MultiHot, SortedCodes
+from ..operators.encoders import DEFAULT_MAX_CATEGORIES, FirstSeenCodes, MultiHot, SortedCodes
 from ..operators.fill import fill_forward_backward
 from ..operators.labels import prepare_labels
 from ..operators.scaling import Standardizer, fit_mode
@@ -43,6 +43,17 @@ def _date_names(prefix: str) -> list[str]:
         [f"{prefix}_year"]
 
 
+def _pooled(groups, n_col: str, mean_col: str, var_col: str):
+    """Mean and population variance of the union of groups (exact parallel combination)."""
+    parts = [(g[n_col], g[mean_col], g[var_col]) for g in groups if g[n_col]]
+    n = sum(p[0] for p in parts)
+    if not n:
+        return None, None, 0
+    mean = sum(k * m for k, m, _ in parts) / n
+    m2 = sum(k * v + k * (m - mean) ** 2 for k, m, v in parts)
+    return mean, m2 / n, n
+
+
 # ---------------------------------------------------------------- readings
 def parse_readings(raw: DataFrame) -> DataFrame:
     """Typed readings: key, period parts, parsed value and flags; no row dropped."""
@@ -69,16 +80,26 @@ class ReadingsPrep:
         return parsed.where(F.col("supply_key").isNotNull() & ~F.col("val_malformed"))
 
     def fit(self, raw: DataFrame) -> "ReadingsPrep":
+        """One pass: statistics per magnitude text (a handful of groups), combined on the
+        driver.  The mean fill leaves the mean unchanged and scales the population
+        variance by (parsed rows / all rows)."""
         kept = self.kept(parse_readings(raw))
-        # One pass: the mean fill leaves the mean unchanged and scales the
-        # population variance by (parsed rows / all rows).
-        r = kept.agg(F.avg("val_num").alias("mu"), F.var_pop("val_num").alias("v"),
-                     F.count("val_num").alias("n_val"), F.count(F.lit(1)).alias("n"),
-                     F.avg("y").alias("my"), F.stddev_pop("y").alias("sy")).first()
-        self.val_mean = r["mu"]
-        std_val = None if r["v"] is None else (r["v"] * r["n_val"] / r["n"]) ** 0.5
-        self.scaler = Standardizer({"val": r["mu"], "year": r["my"]}, {"val": std_val, "year": r["sy"]})
-        self.magnitude = FirstSeenCodes.fit(kept, "magnitude", order="line_no")
+        groups = kept.groupBy("magnitude").agg(
+            F.min("line_no").alias("first"), F.count(F.lit(1)).alias("n"),
+            F.count("val_num").alias("nv"), F.avg("val_num").alias("mv"), F.var_pop("val_num").alias("vv"),
+            F.count("y").alias("ny"), F.avg("y").alias("my"), F.var_pop("y").alias("vy"),
+        ).limit(DEFAULT_MAX_CATEGORIES + 1).collect()
+        if len(groups) > DEFAULT_MAX_CATEGORIES:
+            raise ValueError("magnitude: too many distinct values")
+        mu, var, n_val = _pooled(groups, "nv", "mv", "vv")
+        my, vy, _ = _pooled(groups, "ny", "my", "vy")
+        n = sum(g["n"] for g in groups)
+        self.val_mean = mu
+        std_val = None if var is None else (var * n_val / n) ** 0.5
+        self.scaler = Standardizer({"val": mu, "year": my},
+                                   {"val": std_val, "year": None if vy is None else vy ** 0.5})
+        seen = sorted((g for g in groups if g["magnitude"] is not None), key=lambda g: (g["first"], g["magnitude"]))
+        self.magnitude = FirstSeenCodes("magnitude", [g["magnitude"] for g in seen])
         return self
 
     def features(self, parsed: DataFrame, keep=()) -> DataFrame:
