@@ -82,6 +82,8 @@ def build_sequences_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_errors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, MeanProfile]:
     """Per-key error against the mean regular sequence, and the fitted profile."""
     steps, L = build_sequence_table(spark, data_dir)
+    # The first-L rows feed both the profile fit and the errors: materialise them once.
+    steps = cut_lineage(steps)
     model = MeanProfile.fit(steps, _regular(spark, data_dir), L, len(READING_FEATURES))
     return model.errors(steps), model
 
@@ -113,7 +115,7 @@ def screen_errors(spark: SparkSession, data_dir: str, cap: int = DEFAULT_CAP) ->
     steps = prep.features(kept, keep=TIME_ORDER[:-1]).select(
         "supply_key", *TIME_ORDER, F.array(F.coalesce("val", F.lit(0.0))).alias("x"))
     L = sequence_length(steps, steps.select("supply_key").distinct(), cap=cap).first()["L"]
-    top = first_rows(steps, L, order=TIME_ORDER)
+    top = cut_lineage(first_rows(steps, L, order=TIME_ORDER))
     model = MeanProfile.fit(top, _regular(spark, data_dir), L, 1)
     return model.errors(top).select("supply_key", F.col("rec_error").alias("error"))
 
