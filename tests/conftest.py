@@ -47,6 +47,15 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def _is_null(v) -> bool:
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return False
+    try:
+        return bool(pd.isna(v))
+    except (TypeError, ValueError):
+        return False
+
+
 def normalize(df: pd.DataFrame, key: list[str]) -> pd.DataFrame:
     out = df.copy()
     for c in out.columns:
@@ -68,8 +77,8 @@ def assert_frames_match(got: pd.DataFrame, want: pd.DataFrame, key: list[str], r
             ok = both_nan | np.isclose(ga, wa, rtol=rtol, atol=atol)
             assert ok.all(), (c, g[~ok].head(), w[~ok].head())
         else:
-            gl = [None if (v is None or (isinstance(v, float) and np.isnan(v))) else v for v in gc]
-            wl = [None if (v is None or (isinstance(v, float) and np.isnan(v))) else v for v in wc]
+            gl = [None if _is_null(v) else v for v in gc]
+            wl = [None if _is_null(v) else v for v in wc]
             bad = [i for i, (a, b) in enumerate(zip(gl, wl)) if a != b]
             assert not bad, (c, [(gl[i], wl[i]) for i in bad[:5]])
 
@@ -90,3 +99,8 @@ def spark_vs_sql(spark, data_dir: str, df, sql: str, key: list[str], **tol):
     cur = duck(data_dir).execute(sql)
     want = rows_frame(cur.fetchall(), [d[0] for d in cur.description])
     assert_frames_match(got, want, key, **tol)
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    return os.path.join(data_root(), "odd")

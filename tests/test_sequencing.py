@@ -24,3 +24,12 @@ def test_job_matches_sql(spark, sf_small, job, sql, key):
 def test_readings_screen_matches_sql(spark, sf_small):
     spark_vs_sql(spark, sf_small, S.readings_threshold_screen(spark, sf_small),
                  S.READINGS_THRESHOLD_SCREEN_SQL, ["supply_key"], rtol=1e-7, atol=1e-9)
+
+
+# The reconstruction statement builds a dense key x L x 9 grid: checked on the small tables only.
+ODD_CASES = [c for c in CASES if c[0] is not S.reconstruction_error_job]
+
+
+@pytest.mark.parametrize("job,sql,key", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
+def test_job_matches_sql_on_odd_rows(spark, odd_dir, job, sql, key):
+    spark_vs_sql(spark, odd_dir, job(spark, odd_dir), sql, key, rtol=1e-7, atol=1e-9)
