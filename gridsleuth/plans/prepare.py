@@ -24,6 +24,9 @@ from ..operators.state import load_state, save_state
 from ..session import new_run_dir
 from ..sources import tables as T
 
+# Passed through on request so sequences can follow event time.
+EVENT_TIME = "event_time"
+
 READING_FEATURES = ["year", "month_sin", "month_cos", "day_sin", "day_cos", "time_sin",
                     "time_cos", "val", "magnitude"]
 
@@ -152,7 +155,7 @@ class ContractsPrep:
             "_power_text", P.blank_to_null("available_power"))
         filled = fill_forward_backward(kept, "supply_key", "line_no", "_power_text", "_power_filled")
         return filled.select(
-            "supply_key", "line_no", "supply_status",
+            "supply_key", "line_no", "supply_status", F.col("begin_ts").alias(EVENT_TIME),
             P.decimal_comma("_power_filled").alias("available_power"),
             *datetime_features(F.col("begin_ts"), "begin_date_ref_", year_as_double=True),
             *datetime_features(F.col("end_ts"), "end_date_ref_", year_as_double=True),
@@ -166,10 +169,10 @@ class ContractsPrep:
         self.scaler = Standardizer.fit(self._base(raw), self.SCALED)
         return self
 
-    def transform(self, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def transform(self, raw: DataFrame, with_time: bool = False) -> tuple[DataFrame, DataFrame]:
         base = self._base(raw)
         cols = ["supply_key", "line_no", "supply_status", "available_power"] + \
-            _ts_names("begin_date_ref") + _ts_names("end_date_ref")
+            _ts_names("begin_date_ref") + _ts_names("end_date_ref") + ([EVENT_TIME] if with_time else [])
         out = (base.withColumn("supply_status", self.status.code())
                .transform(lambda d: self.scaler.transform(d, self.SCALED)).select(*cols))
         p = self.parsed(raw)
@@ -221,11 +224,11 @@ class WorksPrep:
         self.scaler = Standardizer.fit(filled.select(F.year("ts").cast("double").alias("y")), ["y"])
         return self
 
-    def transform(self, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def transform(self, raw: DataFrame, with_time: bool = False) -> tuple[DataFrame, DataFrame]:
         kept = self.kept(raw).withColumn(
             "woa_activity_subtype", F.coalesce("woa_activity_subtype", F.lit(self.subtype_mode)))
         out = kept.select(
-            "supply_key", "line_no",
+            "supply_key", "line_no", *([F.col("ts").alias(EVENT_TIME)] if with_time else []),
             self.kind.code().alias("woa_activity_type"),
             self.subtype.code().alias("woa_activity_subtype"),
             *datetime_features(F.col("ts"), "woe_dt_execution_", year_as_double=True),
@@ -266,7 +269,7 @@ class OutagesPrep:
 
     def _base(self, raw: DataFrame) -> DataFrame:
         return self.parsed(raw).where(self._ok()).select(
-            "supply_key", "line_no", "tipologia_interruzione",
+            "supply_key", "line_no", "tipologia_interruzione", F.col("start_d").cast("timestamp_ntz").alias(EVENT_TIME),
             P.plain_number("durata_netta").alias("durata_netta"),
             *date_features(F.col("start_d"), "start_date_", year_as_double=True),
             *date_features(F.col("end_d"), "end_date_", year_as_double=True))
@@ -276,9 +279,9 @@ class OutagesPrep:
         self.scaler = Standardizer.fit(self._base(raw), self.SCALED)
         return self
 
-    def transform(self, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def transform(self, raw: DataFrame, with_time: bool = False) -> tuple[DataFrame, DataFrame]:
         cols = ["supply_key", "line_no", "tipologia_interruzione", "durata_netta"] + \
-            _date_names("start_date") + _date_names("end_date")
+            _date_names("start_date") + _date_names("end_date") + ([EVENT_TIME] if with_time else [])
         out = (self._base(raw).withColumn("tipologia_interruzione", self.kind.code())
                .transform(lambda d: self.scaler.transform(d, self.SCALED)).select(*cols))
         p = self.parsed(raw)
@@ -317,10 +320,10 @@ class AlarmsPrep:
                                        ["meas_ts_year"])
         return self
 
-    def transform(self, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def transform(self, raw: DataFrame, with_time: bool = False) -> tuple[DataFrame, DataFrame]:
         kept = self.parsed(raw).where(self._ok())
         out = kept.select(
-            "supply_key", "line_no",
+            "supply_key", "line_no", *([F.col("ts").alias(EVENT_TIME)] if with_time else []),
             *datetime_features(F.col("ts"), "meas_ts_", year_as_double=True),
             self.words.flags().alias("word_flags"),
         ).withColumn("meas_ts_year", self.scaler.scaled("meas_ts_year"))
