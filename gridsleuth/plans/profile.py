@@ -133,3 +133,23 @@ WITH r AS (SELECT k AS supply_key, count(*) AS n_readings FROM
            (SELECT {KEY_SQL.format(c='supply_id')} AS k FROM meter_readings) WHERE k IS NOT NULL GROUP BY k)
 SELECT r.supply_key, r.n_readings, l.cluster FROM r LEFT JOIN ({LABELS_SQL}) l USING (supply_key)
 """
+
+
+def source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source table: rows with a valid key, distinct keys, keys with a usable label, the
+    largest key's row count and its share of the rows (to spot a bulk or hot supply point)."""
+    per_key = keyed_rows(spark, data_dir).groupBy("source", "supply_key").agg(F.count(F.lit(1)).alias("n"))
+    labelled = labels_of(spark, data_dir).select("supply_key", F.lit(1).alias("_l"))
+    j = per_key.join(labelled, "supply_key", "left")
+    return j.groupBy("source").agg(
+        F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_keys"),
+        F.count("_l").alias("n_labelled_keys"), F.max("n").alias("max_rows_per_key"),
+    ).withColumn("top_key_share", F.col("max_rows_per_key") / F.col("n_rows"))
+
+
+SOURCE_COVERAGE_SQL = f"""
+WITH r AS ({ROWS_PER_ENTITY_SQL}), l AS ({LABELS_SQL})
+SELECT source, sum(n_rows) AS n_rows, count(*) AS n_keys, count(l.supply_key) AS n_labelled_keys,
+  max(n_rows) AS max_rows_per_key, max(n_rows) / sum(n_rows) AS top_key_share
+FROM r LEFT JOIN l USING (supply_key) GROUP BY source
+"""

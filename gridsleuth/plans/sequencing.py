@@ -244,3 +244,25 @@ t AS (SELECT avg(error) + 0.5 * stddev_pop(error) AS threshold FROM err
 SELECT supply_key, error, threshold, CAST(coalesce(error <> 0 AND error >= threshold, false) AS INTEGER) AS flag
 FROM err, t
 """
+
+
+def screen_errors_by_class(spark: SparkSession, data_dir: str, alpha: float = 0.5) -> DataFrame:
+    """The readings screen summarised per inspection class: keys, error mean, std, min, max and
+    flagged keys -- how well the screen separates suspects from regular points."""
+    from ..operators.labels import class_name
+    screen = readings_threshold_screen(spark, data_dir, alpha)
+    j = screen.join(_labels(spark, data_dir), "supply_key")
+    return j.groupBy("cluster").agg(
+        F.count(F.lit(1)).alias("n_keys"), F.avg("error").alias("mean_error"),
+        F.stddev_pop("error").alias("std_error"), F.min("error").alias("min_error"),
+        F.max("error").alias("max_error"), F.sum("flag").alias("n_flagged"),
+    ).select("cluster", class_name(F.col("cluster")).alias("name"), "n_keys", "mean_error", "std_error",
+             "min_error", "max_error", "n_flagged")
+
+
+SCREEN_ERRORS_BY_CLASS_SQL = f"""
+SELECT l.cluster, ['Anomalia', 'Frode', 'Regolare'][l.cluster + 1] AS name, count(*) AS n_keys,
+  avg(s.error) AS mean_error, stddev_pop(s.error) AS std_error, min(s.error) AS min_error,
+  max(s.error) AS max_error, sum(s.flag) AS n_flagged
+FROM ({READINGS_THRESHOLD_SCREEN_SQL}) s JOIN ({LABELS_SQL}) l USING (supply_key) GROUP BY l.cluster
+"""

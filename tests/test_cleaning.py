@@ -42,3 +42,7 @@ def test_job_matches_sql(spark, sf_small, job, sql, key):
 @pytest.mark.parametrize("job,sql,key", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql_on_odd_rows(spark, odd_dir, job, sql, key):
     spark_vs_sql(spark, odd_dir, job(spark, odd_dir), sql, key)
+
+
+def test_source_coverage_matches_sql(spark, sf_small):
+    spark_vs_sql(spark, sf_small, PR.source_coverage(spark, sf_small), PR.SOURCE_COVERAGE_SQL, ["source"])

@@ -33,3 +33,8 @@ ODD_CASES = [c for c in CASES if c[0] is not S.reconstruction_error_job]
 @pytest.mark.parametrize("job,sql,key", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
 def test_job_matches_sql_on_odd_rows(spark, odd_dir, job, sql, key):
     spark_vs_sql(spark, odd_dir, job(spark, odd_dir), sql, key, rtol=1e-7, atol=1e-9)
+
+
+def test_screen_errors_by_class_matches_sql(spark, sf_small):
+    spark_vs_sql(spark, sf_small, S.screen_errors_by_class(spark, sf_small), S.SCREEN_ERRORS_BY_CLASS_SQL,
+                 ["cluster"], rtol=1e-7, atol=1e-9)
