@@ -13,11 +13,13 @@ on how Spark scheduled the tasks.
 from __future__ import annotations
 
 import io
+import math
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ..session import cut_lineage
 
@@ -106,20 +108,30 @@ def run_round(shards: DataFrame, kernel, state: dict, cfg: AdamConfig, key: str,
                "t": np.array([t])}
         yield pd.DataFrame({"n": [n], "loss": [loss_sum / n], "state": [pack(out)]})
 
-    rows = shards.mapInPandas(train_shard, "n long, loss double, state binary").collect()
+    out = shards.mapInPandas(train_shard, "n long, loss double, state binary")
+    # Row-weighted sums are combined on the executors in a tree; the driver gets one state.
+    total, loss_sum, summed = out.rdd.map(_weighted).treeAggregate(
+        (0, 0.0, None), _add_weighted, _add_weighted, depth=2)
     b.unpersist()
-    total = sum(r["n"] for r in rows)
     if not total:
         return state, float("nan"), 0
-    states = [(r["n"], unpack(r["state"])) for r in rows]
-    avg = {}
-    for k in states[0][1]:
-        if k == "t":
-            avg[k] = np.array([max(int(s[k][0]) for _, s in states)])
-        else:
-            avg[k] = sum(n * s[k] for n, s in states) / total
-    loss = sum(r["n"] * r["loss"] for r in rows) / total
-    return avg, loss, total
+    avg = {k: (v if k == "t" else v / total) for k, v in summed.items()}
+    return avg, loss_sum / total, total
+
+
+def _weighted(row):
+    n = row["n"]
+    st = unpack(row["state"])
+    return n, n * row["loss"], {k: (v if k == "t" else n * v) for k, v in st.items()}
+
+
+def _add_weighted(a, b):
+    if a[2] is None:
+        return b
+    if b[2] is None:
+        return a
+    merged = {k: (np.maximum(a[2][k], b[2][k]) if k == "t" else a[2][k] + b[2][k]) for k in a[2]}
+    return a[0] + b[0], a[1] + b[1], merged
 
 
 def evaluate(df: DataFrame, kernel, state: dict, key: str) -> float:
@@ -139,10 +151,9 @@ def evaluate(df: DataFrame, kernel, state: dict, key: str) -> float:
                 n += len(pdf)
         yield pd.DataFrame({"n": [n], "s": [tot]})
 
-    rows = df.mapInPandas(ev, "n long, s double").collect()
+    r = df.mapInPandas(ev, "n long, s double").agg(F.sum("n").alias("n"), F.sum("s").alias("s")).first()
     b.unpersist()
-    n = sum(r["n"] for r in rows)
-    return sum(r["s"] for r in rows) / n if n else float("nan")
+    return r["s"] / r["n"] if r["n"] else float("nan")
 
 
 def initial_state(params: dict, extra: dict | None = None) -> dict:
@@ -161,13 +172,15 @@ def params_of(state: dict) -> tuple[dict, dict]:
 
 def fit(train: DataFrame, kernel, params: dict, extra: dict | None, *, key: str, rounds: int,
         cfg: AdamConfig, seed: int = 42, local_epochs: int = 1, batch_size: int = 32,
-        n_shards: int | None = None, validation: DataFrame | None = None, patience: int | None = None):
+        n_shards: int | None = None, validation: DataFrame | None = None, patience: int | None = None,
+        max_shard_rows: int = 2048):
     """Train for up to ``rounds`` rounds; keep the state with the lowest validation loss.
 
     Returns (best state, history rows ``(epoch, train_loss, val_loss)``)."""
     if not n_shards:
         n = train.count()
-        n_shards = max(1, min(train.sparkSession.sparkContext.defaultParallelism, n // MIN_SHARD_ROWS))
+        cores = train.sparkSession.sparkContext.defaultParallelism
+        n_shards = max(1, min(cores, n // MIN_SHARD_ROWS), math.ceil(n / max_shard_rows))
     shards = shard(train, key, n_shards)
     val = cut_lineage(validation) if validation is not None else None
     state = initial_state(params, extra)
