@@ -187,10 +187,10 @@ def fit(train: DataFrame, kernel, params: dict, extra: dict | None, *, key: str,
     best, best_val, since, history = state, float("inf"), 0, []
     for r in range(rounds):
         state, tr, _ = run_round(shards, kernel, state, cfg, key, seed, r, local_epochs, batch_size)
-        # Report the training loss of the averaged model, like the validation loss.
-        tr_eval = evaluate(shards, kernel, state, key)
-        vl = evaluate(val, kernel, state, key) if val is not None else tr_eval
-        history.append((r + 1, tr_eval, vl))
+        # Training loss: row-weighted mean over the training split during the round's last
+        # local epoch (the usual epoch loss); validation loss: the averaged model on the val split.
+        vl = evaluate(val, kernel, state, key) if val is not None else tr
+        history.append((r + 1, tr, vl))
         if vl < best_val:
             best, best_val, since = state, vl, 0
         else:
