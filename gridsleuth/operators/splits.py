@@ -16,6 +16,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
+
 HASH_BITS = 12                   # 4096 buckets per stratum
 MAX_OFFSET_ROWS = 5_000_000      # (stratum, bucket) offsets brought to the driver at most
 BROADCAST_OFFSET_ROWS = 200_000  # above this the offsets are joined with a shuffle instead
@@ -58,11 +60,25 @@ def largest_remainder_quotas(sizes: dict, share) -> dict:
     return q
 
 
+def class_sizes(df: DataFrame, label: str = "cluster") -> dict:
+    """Keys per class (one small row per class reaches the driver)."""
+    return {r[0]: r[1] for r in df.groupBy(label).count().collect()}
+
+
+def _can_stratify(sizes: dict) -> bool:
+    return bool(sizes) and min(sizes.values()) >= 2
+
+
 def quota_split(df: DataFrame, share, seed: int, purpose: str, stratify: bool,
-                key: str = "supply_key", label: str = "cluster") -> DataFrame:
-    """Add boolean ``_picked``: the first quota keys of each stratum in seeded hash order."""
+                key: str = "supply_key", label: str = "cluster", sizes: dict | None = None) -> DataFrame:
+    """Add boolean ``_picked``: the first quota keys of each stratum in seeded hash order.
+
+    ``sizes`` are the class sizes of ``df`` when the caller already has them."""
     d = df.withColumn("_stratum", F.col(label) if stratify else F.lit(0))
-    sizes = {r[0]: r[1] for r in d.groupBy("_stratum").count().collect()}
+    if sizes is None:
+        sizes = class_sizes(df, label)
+    if not stratify:
+        sizes = {0: sum(sizes.values())}
     quotas = largest_remainder_quotas(sizes, share)
     ranked = hashed_rank(d, ["_stratum"], key, seed, purpose)
     qmap = F.create_map(*[x for s, v in quotas.items() for x in (F.lit(s), F.lit(v))]) if quotas \
@@ -71,15 +87,13 @@ def quota_split(df: DataFrame, share, seed: int, purpose: str, stratify: bool,
         .drop("rank", "_stratum")
 
 
-def _can_stratify(df: DataFrame, label: str) -> bool:
-    r = df.groupBy(label).count().agg(F.min("count")).first()[0]
-    return r is not None and r >= 2
-
-
 def stratified_holdout(labels: DataFrame, seed: int = 42, test_share=0.4,
                        key: str = "supply_key", label: str = "cluster") -> DataFrame:
     """``key, label, split`` with split 'train' or 'test'; test has ceil(share * n) keys."""
-    s = quota_split(labels, test_share, seed, "holdout", _can_stratify(labels, label), key, label)
+    # The labels are read by several small jobs below; materialise them once.
+    labels = cut_lineage(labels.select(key, label))
+    sizes = class_sizes(labels, label)
+    s = quota_split(labels, test_share, seed, "holdout", _can_stratify(sizes), key, label, sizes)
     return s.select(key, label, F.when(F.col("_picked"), F.lit("test")).otherwise(F.lit("train")).alias("split"))
 
 
@@ -88,11 +102,15 @@ def train_val_test(labels: DataFrame, seed: int = 42, holdout_share=0.4, test_sh
     """``key, label, split`` in 'train', 'val', 'test': hold out ceil(0.4 n), then ceil(0.33 h)
     of the held-out keys are test.  A split is unstratified when a class of its input has
     fewer than 2 keys, and so is every split after it."""
-    strat1 = _can_stratify(labels, label)
-    first = quota_split(labels, holdout_share, seed, "holdout", strat1, key, label)
+    # The labels and the held-out part are each read by several small jobs; materialise them once.
+    labels = cut_lineage(labels.select(key, label))
+    sizes1 = class_sizes(labels, label)
+    strat1 = _can_stratify(sizes1)
+    first = cut_lineage(quota_split(labels, holdout_share, seed, "holdout", strat1, key, label, sizes1))
     held = first.where(F.col("_picked")).drop("_picked")
-    strat2 = strat1 and _can_stratify(held, label)
-    second = quota_split(held, test_share, seed, "test", strat2, key, label)
+    sizes2 = class_sizes(held, label)
+    strat2 = strat1 and _can_stratify(sizes2)
+    second = quota_split(held, test_share, seed, "test", strat2, key, label, sizes2)
     train = first.where(~F.col("_picked")).select(key, label, F.lit("train").alias("split"))
     rest = second.select(key, label, F.when(F.col("_picked"), F.lit("test")).otherwise(F.lit("val")).alias("split"))
     return train.unionByName(rest)

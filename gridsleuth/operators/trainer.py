@@ -182,7 +182,8 @@ def fit(train: DataFrame, kernel, params: dict, extra: dict | None, *, key: str,
         cores = train.sparkSession.sparkContext.defaultParallelism
         n_shards = max(1, min(cores, n // MIN_SHARD_ROWS), math.ceil(n / max_shard_rows))
     shards = shard(train, key, n_shards)
-    val = cut_lineage(validation) if validation is not None else None
+    # Validation rows are spread the same way, so scoring them each round uses every core.
+    val = shard(validation, key, n_shards) if validation is not None else None
     state = initial_state(params, extra)
     best, best_val, since, history = state, float("inf"), 0, []
     for r in range(rounds):

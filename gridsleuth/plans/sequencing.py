@@ -24,14 +24,27 @@ from .prepare import READING_FEATURES, ReadingsPrep, parse_readings
 TIME_ORDER = ("y", "m", "d", "slot", "line_no")
 
 
+# Parsed columns the prepared features are computed from.
+PARSED_STEP_COLUMNS = ("supply_key", "line_no", *TIME_ORDER[:-1], "val_num", "magnitude")
+
+
+def parsed_steps(raw: DataFrame) -> DataFrame:
+    """Kept readings as narrow parsed rows: key, time-order parts, parsed value, magnitude text."""
+    return ReadingsPrep.kept(parse_readings(raw)).select(*PARSED_STEP_COLUMNS)
+
+
+def step_vectors(prep: ReadingsPrep, parsed: DataFrame, keep=()) -> DataFrame:
+    """Add ``x``, the 9 prepared features of each parsed row (row-wise, no shuffle)."""
+    feats = prep.features(parsed, keep=(*TIME_ORDER[:-1], *keep))
+    x = F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in READING_FEATURES])
+    return feats.select("supply_key", "line_no", *TIME_ORDER[:-1], x.alias("x"), *keep)
+
+
 def reading_steps(spark: SparkSession, data_dir: str, prep: ReadingsPrep | None = None) -> DataFrame:
     """Kept readings with their time-order parts and the 9 prepared features as ``x``."""
     raw = T.read_table(spark, data_dir, T.READINGS)
     prep = prep or ReadingsPrep().fit(raw)
-    kept = ReadingsPrep.kept(parse_readings(raw))
-    feats = prep.features(kept, keep=TIME_ORDER[:-1])
-    x = F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in READING_FEATURES])
-    return feats.select("supply_key", "line_no", *TIME_ORDER[:-1], x.alias("x"))
+    return step_vectors(prep, parsed_steps(raw))
 
 
 def _labels(spark, data_dir):
@@ -64,11 +77,17 @@ def truncate_sequences_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_sequence_table(spark: SparkSession, data_dir: str, prep: ReadingsPrep | None = None,
                          L: int | None = None) -> tuple[DataFrame, int]:
-    """(first-L step rows with ``pos`` and ``x``, L)."""
+    """(first-L step rows with ``pos`` and ``x``, L).
+
+    Rows are truncated while still narrow parsed text parts and the feature vector is
+    built afterwards, so the two shuffles of the truncation move less data and the
+    features are computed only for kept rows."""
     if L is None:
         L = fitted_length(spark, data_dir).first()["L"]
-    steps = reading_steps(spark, data_dir, prep)
-    return first_rows(steps, L, order=TIME_ORDER), L
+    raw = T.read_table(spark, data_dir, T.READINGS)
+    prep = prep or ReadingsPrep().fit(raw)
+    top = first_rows(parsed_steps(raw), L, order=TIME_ORDER)
+    return step_vectors(prep, top, keep=("pos",)), L
 
 
 def build_sequences_job(spark: SparkSession, data_dir: str) -> DataFrame:
