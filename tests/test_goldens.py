@@ -157,3 +157,24 @@ def test_split_quotas_and_weights(spark):
 def test_class_name_of_null_is_null(spark):
     df = spark.createDataFrame([(None,), (0,), (2,)], "c int")
     assert [r[0] for r in df.select(class_name("c")).collect()] == [None, "Anomalia", "Regolare"]
+
+
+def test_three_way_split_quotas_and_fallback(spark):
+    # 5 / 5 / 90 keys: hold out 2 / 2 / 36, then ceil(0.33 * 40) = 14 test keys by largest remainder.
+    labels = spark.createDataFrame([(i, 0) for i in range(5)] + [(i, 1) for i in range(5, 10)] +
+                                   [(i, 2) for i in range(10, 100)], "supply_key long, cluster int")
+    s = splits.train_val_test(labels)
+    got = {(r.split, r.cluster): r["count"] for r in s.groupBy("split", "cluster").count().collect()}
+    assert got == {("train", 0): 3, ("train", 1): 3, ("train", 2): 54, ("val", 0): 1, ("val", 1): 1,
+                   ("val", 2): 24, ("test", 0): 1, ("test", 1): 1, ("test", 2): 12}
+    again = splits.train_val_test(labels.repartition(5))
+    assert sorted(map(tuple, s.collect())) == sorted(map(tuple, again.collect()))
+    # 3 / 3 / 94 keys: the held-out part has one key of classes 0 and 1, so its split is unstratified.
+    small = spark.createDataFrame([(i, 0) for i in range(3)] + [(i, 1) for i in range(3, 6)] +
+                                  [(i, 2) for i in range(6, 100)], "supply_key long, cluster int")
+    s2 = splits.train_val_test(small)
+    sizes = {r.split: r["count"] for r in s2.groupBy("split").count().collect()}
+    assert sizes == {"train": 60, "val": 26, "test": 14}
+    held = {r.cluster: r["count"] for r in s2.where(F.col("split") != "train").groupBy("cluster").count().collect()}
+    assert held == {0: 1, 1: 1, 2: 38}
+    assert s2.select("supply_key").distinct().count() == 100
