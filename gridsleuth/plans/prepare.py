@@ -83,10 +83,13 @@ class ReadingsPrep:
         return parsed.where(F.col("supply_key").isNotNull() & ~F.col("val_malformed"))
 
     def fit(self, raw: DataFrame) -> "ReadingsPrep":
-        """One pass: statistics per magnitude text (a handful of groups), combined on the
-        driver.  The mean fill leaves the mean unchanged and scales the population
-        variance by (parsed rows / all rows)."""
-        kept = self.kept(parse_readings(raw))
+        """Fit on raw readings (see ``fit_kept``)."""
+        return self.fit_kept(self.kept(parse_readings(raw)))
+
+    def fit_kept(self, kept: DataFrame) -> "ReadingsPrep":
+        """One pass over kept parsed rows (``line_no, y, val_num, magnitude``): statistics per
+        magnitude text (a handful of groups), combined on the driver.  The mean fill leaves
+        the mean unchanged and scales the population variance by (parsed rows / all rows)."""
         groups = kept.groupBy("magnitude").agg(
             F.min("line_no").alias("first"), F.count(F.lit(1)).alias("n"),
             F.count("val_num").alias("nv"), F.avg("val_num").alias("mv"), F.var_pop("val_num").alias("vv"),

@@ -75,19 +75,30 @@ def truncate_sequences_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_rows(steps, L, order=TIME_ORDER).select("supply_key", "pos", "line_no")
 
 
+def fitted_sequence_table(spark: SparkSession, data_dir: str, prep: ReadingsPrep | None = None,
+                          L: int | None = None) -> tuple[DataFrame, int, ReadingsPrep]:
+    """(first-L step rows with ``pos`` and ``x``, L, preparation); fits what is not given.
+
+    When the preparation or L must be fitted, the text is parsed once and the narrow
+    parsed rows are staged in the shared folder for the fits and the truncation.  Rows
+    are truncated while still narrow and the feature vector is built afterwards, so the
+    two shuffles of the truncation move less data and features are computed only for
+    kept rows."""
+    parsed = parsed_steps(T.read_table(spark, data_dir, T.READINGS))
+    if prep is None or L is None:
+        parsed = cut_lineage(parsed)
+    prep = prep or ReadingsPrep().fit_kept(parsed)
+    if L is None:
+        L = sequence_length(parsed, _regular(spark, data_dir)).first()["L"]
+    top = first_rows(parsed, L, order=TIME_ORDER)
+    return step_vectors(prep, top, keep=("pos",)), L, prep
+
+
 def build_sequence_table(spark: SparkSession, data_dir: str, prep: ReadingsPrep | None = None,
                          L: int | None = None) -> tuple[DataFrame, int]:
-    """(first-L step rows with ``pos`` and ``x``, L).
-
-    Rows are truncated while still narrow parsed text parts and the feature vector is
-    built afterwards, so the two shuffles of the truncation move less data and the
-    features are computed only for kept rows."""
-    if L is None:
-        L = fitted_length(spark, data_dir).first()["L"]
-    raw = T.read_table(spark, data_dir, T.READINGS)
-    prep = prep or ReadingsPrep().fit(raw)
-    top = first_rows(parsed_steps(raw), L, order=TIME_ORDER)
-    return step_vectors(prep, top, keep=("pos",)), L
+    """(first-L step rows with ``pos`` and ``x``, L)."""
+    steps, L, _ = fitted_sequence_table(spark, data_dir, prep, L)
+    return steps, L
 
 
 def build_sequences_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,10 +139,10 @@ def screen_errors(spark: SparkSession, data_dir: str, cap: int = DEFAULT_CAP) ->
 
     Only the standardised value is used; L is the average readings per key over
     all keys (capped)."""
-    raw = T.read_table(spark, data_dir, T.READINGS)
-    prep = ReadingsPrep().fit(raw)
-    kept = ReadingsPrep.kept(parse_readings(raw))
-    steps = prep.features(kept, keep=TIME_ORDER[:-1]).select(
+    # The fits and the truncation all read the parsed rows: parse the text once.
+    parsed = cut_lineage(parsed_steps(T.read_table(spark, data_dir, T.READINGS)))
+    prep = ReadingsPrep().fit_kept(parsed)
+    steps = prep.features(parsed, keep=TIME_ORDER[:-1]).select(
         "supply_key", *TIME_ORDER, F.array(F.coalesce("val", F.lit(0.0))).alias("x"))
     L = sequence_length(steps, steps.select("supply_key").distinct(), cap=cap).first()["L"]
     top = cut_lineage(first_rows(steps, L, order=TIME_ORDER))
