@@ -21,7 +21,7 @@ from ..operators.fill import fill_forward_backward
 from ..operators.labels import prepare_labels
 from ..operators.scaling import Standardizer, fit_mode
 from ..operators.state import load_state, save_state
-from ..session import new_run_dir
+from ..session import cut_lineage, new_run_dir
 from ..sources import tables as T
 
 # Passed through on request so sequences can follow event time.
@@ -120,7 +120,10 @@ class ReadingsPrep:
         )
 
     def transform(self, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-        parsed = parse_readings(raw)
+        return self.transform_parsed(parse_readings(raw))
+
+    def transform_parsed(self, parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """(prepared rows, quarantine) from the output of ``parse_readings``."""
         out = self.features(self.kept(parsed))
         bad = parsed.where(F.col("supply_key").isNull() | F.col("val_malformed"))
         q = _quarantine(bad, F.when(F.col("supply_key").isNull(), F.lit("invalid supply_id"))
@@ -364,9 +367,16 @@ def prepare_source(spark: SparkSession, data_dir: str, table: str, out_dir: str
     """Fit (or load) one source's preparer, then write its prepared table and quarantine."""
     raw = T.read_table(spark, data_dir, table)
     cls = PREPARERS[table]
-    prep = cls.from_state(load_state(spark, state_path)) if state_path else cls().fit(raw)
     out_dir = out_dir or new_run_dir(spark, f"prepare/{table}")
-    prepared, quarantine = prep.transform(raw)
+    if table == T.READINGS:
+        # The largest table: parse its text once and stage the parsed rows, which the fit,
+        # the prepared table and the quarantine all read.
+        parsed = cut_lineage(parse_readings(raw))
+        prep = cls.from_state(load_state(spark, state_path)) if state_path else cls().fit_kept(cls.kept(parsed))
+        prepared, quarantine = prep.transform_parsed(parsed)
+    else:
+        prep = cls.from_state(load_state(spark, state_path)) if state_path else cls().fit(raw)
+        prepared, quarantine = prep.transform(raw)
     return write_prepared(spark, out_dir, prepared, quarantine, None if state_path else prep.to_state())
 
 
