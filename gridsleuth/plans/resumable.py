@@ -15,9 +15,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.state import load_state, save_state
-from ..session import path_exists
+from ..session import cut_lineage, path_exists
 from ..sources import tables as T
-from .prepare import ReadingsPrep
+from .prepare import ReadingsPrep, parse_readings
 
 
 def _marker(spark: SparkSession, path: str, payload: dict) -> None:
@@ -42,7 +42,9 @@ def committed_output(spark: SparkSession, out_dir: str) -> str | None:
 
 def write_stage(spark: SparkSession, data_dir: str, out_dir: str, prep: ReadingsPrep) -> str:
     attempt = f"{out_dir}/attempts/attempt-{uuid.uuid4().hex[:12]}"
-    prepared, quarantine = prep.transform(T.read_table(spark, data_dir, T.READINGS))
+    # Table and quarantine both come from the parsed rows: parse the text once.
+    parsed = cut_lineage(parse_readings(T.read_table(spark, data_dir, T.READINGS)))
+    prepared, quarantine = prep.transform_parsed(parsed)
     quarantine.write.mode("errorifexists").parquet(f"{attempt}/quarantine")
     prepared.write.mode("errorifexists").parquet(f"{attempt}/table")
     _marker(spark, f"{out_dir}/output.done", {"stage": "output", "path": f"{attempt}/table"})
