@@ -1,6 +1,7 @@
 """Sequence jobs and the prepared readings against their SQL statements."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from gridsleuth.plans import prepare as PP
 from gridsleuth.plans import sequencing as S
@@ -38,3 +39,14 @@ def test_job_matches_sql_on_odd_rows(spark, odd_dir, job, sql, key):
 def test_screen_errors_by_class_matches_sql(spark, sf_small):
     spark_vs_sql(spark, sf_small, S.screen_errors_by_class(spark, sf_small), S.SCREEN_ERRORS_BY_CLASS_SQL,
                  ["cluster"], rtol=1e-7, atol=1e-9)
+
+
+def test_staged_fit_gives_the_same_steps_as_given_state(spark, odd_dir):
+    # Fitting preparation and L inside the job (parsed rows staged once) or passing them in
+    # must give the same first-L step rows, odd rows (nulls, repeats, bad keys) included.
+    fitted, L, prep = S.fitted_sequence_table(spark, odd_dir)
+    given, L2, _ = S.fitted_sequence_table(spark, odd_dir, prep=prep, L=L)
+    assert L == L2 == S.fitted_length(spark, odd_dir).first()["L"]
+    rows = lambda df: sorted((r.supply_key, r.pos, r.line_no, tuple(r.x)) for r in df.collect())
+    assert rows(fitted) == rows(given)
+    assert fitted.groupBy("supply_key").agg(F.max("pos").alias("p")).where(F.col("p") > L).count() == 0
