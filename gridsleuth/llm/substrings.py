@@ -222,7 +222,7 @@ def covered(n: int, id_: int, repeats: list[dict]) -> np.ndarray:
     change = np.zeros(n + 1, np.int64)
     for r in repeats:
         smallest = np.frombuffer(r["smallest"], np.int64)
-        offsets = np.frombuffer(r["offsets"], np.uint8) if r["offsets"] else np.arange(len(smallest))
+        offsets = np.frombuffer(r["offsets"], np.uint8).astype(np.int64) if r["offsets"] else np.arange(len(smallest))
         at = r["first"] + offsets[smallest < id_]
         change[at] += 1
         np.add.at(change, at + WINDOW, -1)
