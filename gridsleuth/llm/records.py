@@ -17,6 +17,7 @@ index with the place of every record.
 from __future__ import annotations
 
 import os
+import re
 import struct
 import zlib
 from collections.abc import Iterator
@@ -30,10 +31,18 @@ from gridsleuth.session import new_run_dir
 
 END_ID = 2
 SHARD_CHARS = 24 << 20      # of text in one shard; readers hold one shard in memory
-CACHED_PIECES = 400_000     # encoded pieces of text that a worker keeps
+CACHED_PIECES = 450_000     # encoded pieces of text that a worker keeps, twice
+ENCODED_AT_ONCE = 256
 NO_ID = -(1 << 63)          # stands for a null document id
 _MASK = 0xA282EAD8
 
+Piece = str | tuple[str]
+
+#: Byte-level vocabularies write each byte as one visible character: those that are none in Latin-1
+#: are written as the characters from 256 on.
+BYTE_LETTERS = {b: 256 + n for n, b in enumerate(
+    b for b in range(256) if not (0x21 <= b <= 0x7E or 0xA1 <= b <= 0xAC or 0xAE <= b))}
+
 _encoders: dict[str, PieceEncoder] = {}
 
 
@@ -67,40 +76,86 @@ class PieceEncoder:
     """Byte-level BPE of whole texts through pieces that recur.
 
     A byte-level vocabulary never joins what a blank separates from a visible character before it,
-    so a text may be cut there.  Each distinct piece is encoded once and kept as bytes.
+    so a text may be cut there, and a plain word may be cut from the marks and the line after it.
+    Each distinct piece is encoded once and kept as bytes.  Pieces not seen for long are forgotten.
     """
 
-    def __init__(self, path: str):
+    _ODD_SPACE = re.compile(r"\s ")
+    _WORD = "[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+"
+    _PLAIN = re.compile(f"( ?{_WORD})([.,;:!?]*)(?:(\n)({_WORD})([.,;:!?]*))?")
+
+    def __init__(self, path: str, most: int = CACHED_PIECES):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[str, bytes] = {}
-
-    @staticmethod
-    def pieces(text: str) -> list[str]:
-        parts = text.split(" ")
-        out = [parts[0]]
-        for before, part in zip(parts, parts[1:]):
-            if before and before[-1].isprintable() and not before[-1].isspace():
+        self.most = most
+        self.recent: dict[Piece, bytes] = {}
+        self.older: dict[Piece, bytes] = {}
+
+    @classmethod
+    def pieces(cls, text: str) -> list[Piece]:
+        """A text in pieces: a string stands for itself after a blank, a tuple of one string for that alone."""
+        first, *rest = text.split(" ")
+        if first and not cls._ODD_SPACE.search(text):
+            return [(first,), *rest]
+        out = [first]
+        for part in rest:
+            if out[-1] and not out[-1][-1].isspace():
                 out.append(" " + part)
             else:
                 out[-1] += " " + part
-        return out
+        return [(p,) for p in out]
+
+    def _learn(self, pieces: list[Piece]) -> dict[Piece, bytes]:
+        """The ids of pieces that ``recent`` lacks; it gets those that may well come again."""
+        recent, older, other, learned = self.recent, self.older, {}, {}
+        for p in pieces:
+            if p in learned:
+                continue
+            ids = older.get(p)
+            if ids is None:
+                plain = self._PLAIN.fullmatch(" " + p if isinstance(p, str) else p[0])
+                if plain is None:
+                    other[p] = None
+                    continue
+                ids = b"".join([self._atom(x) for x in plain.groups() if x])
+                if plain[3]:    # the end of a line and the next word hardly meet again
+                    learned[p] = ids
+                    continue
+            recent[p] = learned[p] = ids
+        texts = [" " + p if isinstance(p, str) else p[0] for p in other]
+        for i, p in enumerate(other):
+            if i % ENCODED_AT_ONCE == 0:
+                encoded = self.tokenizer.encode_batch(texts[i:i + ENCODED_AT_ONCE], add_special_tokens=False)
+            recent[p] = learned[p] = self._bytes(encoded[i % ENCODED_AT_ONCE].ids)
+        return learned
+
+    def _atom(self, text: str) -> bytes:
+        """The ids of one plain word, with or without a blank before it, or of marks or a line feed."""
+        key = text[1:] if text[0] == " " else (text,)
+        ids = self.recent.get(key) or self.older.get(key)
+        if ids is None:
+            written = text.encode().decode("latin-1").translate(BYTE_LETTERS)
+            ids = self._bytes([t.id for t in self.tokenizer.model.tokenize(written)])
+        self.recent[key] = ids
+        return ids
+
+    def _bytes(self, ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}{'H' if self.dtype.itemsize == 2 else 'I'}", *ids)
 
     def encode(self, text: str) -> bytes:
+        """The ids of a text, ``dtype`` each."""
+        if len(self.recent) > self.most:
+            self.recent, self.older = {}, self.recent
         pieces = self.pieces(text)
-        known = self.known
-        new = [p for p in dict.fromkeys(pieces) if p not in known]
-        if new:
-            if len(known) + len(new) > CACHED_PIECES:
-                known.clear()
-                new = list(dict.fromkeys(pieces))
-            for p, e in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-                known[p] = np.array(e.ids, dtype=self.dtype).tobytes()
-        return b"".join([known[p] for p in pieces])
+        found = list(map(self.recent.get, pieces))
+        if None in found:
+            learned = self._learn([p for p, ids in zip(pieces, found) if ids is None])
+            found = [learned[p] if ids is None else ids for p, ids in zip(pieces, found)]
+        return b"".join(found)
 
 
 def encoder(path: str) -> PieceEncoder:
@@ -110,6 +165,11 @@ def encoder(path: str) -> PieceEncoder:
     return _encoders[path]
 
 
+def release_encoders() -> None:
+    """Forget this worker's encoders and what they know."""
+    _encoders.clear()
+
+
 def write_records(docs: DataFrame, folder: str, tokenizer_path: str, text: str = "text", key: str = "doc_id",
                   end_id: int = END_ID) -> None:
     """Encode all texts and write them in ascending order of ``key``: ``folder``/shards, ``folder``/index.
@@ -128,8 +188,8 @@ def write_records(docs: DataFrame, folder: str, tokenizer_path: str, text: str =
         end = np.array([end_id], dtype=enc.dtype).tobytes()
         for batch in batches:
             keys = [NO_ID if k is None else k for k in batch.column(0).to_pylist()]
-            for i in range(0, len(keys), 1000):
-                texts = batch.column(1).slice(i, 1000).to_pylist()
+            for i in range(0, len(keys), 200):
+                texts = batch.column(1).slice(i, 200).to_pylist()
                 framed = [frame(struct.pack("<q", k) + enc.encode(t) + end) for k, t in zip(keys[i:], texts)]
                 yield pa.RecordBatch.from_arrays([pa.array(framed, pa.binary())], ["record"])
 
@@ -145,6 +205,7 @@ def read_records(spark: SparkSession, folder: str, width: int) -> DataFrame:
     schema = "shard int, position long, key long, offset long, length long, n_tokens long, ids binary"
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_encoders()      # a worker that wrote before needs their memory for the shards
         for batch in batches:
             for shard, content in zip(batch.column(0), batch.column(1)):
                 found = []
