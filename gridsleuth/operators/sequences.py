@@ -25,7 +25,8 @@ SALT_BUCKETS = 64
 def sequence_length(steps: DataFrame, normal_keys: DataFrame, key: str = "supply_key",
                     cap: int = DEFAULT_CAP) -> DataFrame:
     """One row ``n_keys, n_rows, L``: L = min(floor(rows / keys), cap) over normal keys with rows."""
-    per_key = steps.join(normal_keys, key, "left_semi").groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    # count first: a key with a large share of the rows is one row before anything is joined
+    per_key = steps.groupBy(key).agg(F.count(F.lit(1)).alias("n")).join(normal_keys, key, "left_semi")
     return per_key.agg(F.count(F.lit(1)).alias("n_keys"),
                        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n_rows")).select(
         "n_keys", "n_rows",

@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 from ..session import cut_lineage
 
 HASH_BITS = 12                   # 4096 buckets per stratum
-MAX_OFFSET_ROWS = 5_000_000      # (stratum, bucket) offsets brought to the driver at most
-BROADCAST_OFFSET_ROWS = 200_000  # above this the offsets are joined with a shuffle instead
 
 
 def hashed_rank(df: DataFrame, strata: list[str], key: str, seed: int, purpose: str,
@@ -29,9 +27,7 @@ def hashed_rank(df: DataFrame, strata: list[str], key: str, seed: int, purpose:
     h = F.xxhash64(F.lit(int(seed)), F.lit(purpose), F.col(key))
     d = df.withColumns({"_h": h, "_hb": F.shiftrightunsigned(h, 64 - HASH_BITS)})
     counts = d.groupBy(*strata, "_hb").agg(F.count(F.lit(1)).alias("_n"))
-    rows = counts.limit(MAX_OFFSET_ROWS + 1).collect()
-    if len(rows) > MAX_OFFSET_ROWS:
-        raise ValueError("too many strata for a hashed rank")
+    rows = counts.collect()
     offsets, acc = [], {}
     for r in sorted(rows, key=lambda r: (tuple((v is None, v) for v in r[:len(strata)]), r["_hb"])):
         s = tuple(r[:len(strata)])
@@ -40,7 +36,6 @@ def hashed_rank(df: DataFrame, strata: list[str], key: str, seed: int, purpose:
     schema = counts.select(*strata, "_hb", F.lit(0).cast("long").alias("_off")).schema
     off = df.sparkSession.createDataFrame(offsets, schema)
     w = Window.partitionBy(*strata, "_hb").orderBy("_h", key)
-    off = F.broadcast(off) if len(offsets) <= BROADCAST_OFFSET_ROWS else off
     return (d.join(off, [*strata, "_hb"])
             .withColumn(out, (F.col("_off") + F.row_number().over(w) - 1).cast("long"))
             .drop("_h", "_hb", "_off"))

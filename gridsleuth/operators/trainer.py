@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from ..session import cut_lineage
 
 
-MIN_SHARD_ROWS = 64
+#: Rows trained together between two averages; with the seed it fixes the model on any cluster.
+SHARD_ROWS = 256
 
 
 def pack(state: dict[str, np.ndarray]) -> bytes:
@@ -173,14 +174,13 @@ def params_of(state: dict) -> tuple[dict, dict]:
 def fit(train: DataFrame, kernel, params: dict, extra: dict | None, *, key: str, rounds: int,
         cfg: AdamConfig, seed: int = 42, local_epochs: int = 1, batch_size: int = 32,
         n_shards: int | None = None, validation: DataFrame | None = None, patience: int | None = None,
-        max_shard_rows: int = 2048):
+        shard_rows: int = SHARD_ROWS):
     """Train for up to ``rounds`` rounds; keep the state with the lowest validation loss.
 
     Returns (best state, history rows ``(epoch, train_loss, val_loss)``)."""
     if not n_shards:
         n = train.count()
-        cores = train.sparkSession.sparkContext.defaultParallelism
-        n_shards = max(1, min(cores, n // MIN_SHARD_ROWS), math.ceil(n / max_shard_rows))
+        n_shards = max(1, math.ceil(n / shard_rows))
     shards = shard(train, key, n_shards)
     # Validation rows are spread the same way, so scoring them each round uses every core.
     val = shard(validation, key, n_shards) if validation is not None else None

@@ -15,31 +15,39 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.state import load_state, save_state
-from ..session import cut_lineage, path_exists
+from ..session import cut_lineage
 from ..sources import tables as T
 from .prepare import ReadingsPrep, parse_readings
 
 
-def _marker(spark: SparkSession, path: str, payload: dict) -> None:
-    spark.createDataFrame([(json.dumps(payload),)], "c string").coalesce(1).write.mode("errorifexists").text(path)
+def _mark_done(spark: SparkSession, out_dir: str, stage: str, path: str) -> None:
+    """Commit a stage: name the folder with its result in a marker of its own."""
+    (spark.createDataFrame([(json.dumps({"stage": stage, "path": path}),)], "c string").coalesce(1)
+     .write.text(f"{out_dir}/{stage}.done/{uuid.uuid4().hex[:12]}"))
+
+
+def finished(spark: SparkSession, out_dir: str, stage: str) -> str | None:
+    """The result folder of a finished stage; markers that a stop left incomplete don't count."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{out_dir}/{stage}.done/*/_SUCCESS")
+    done = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    if not done:
+        return None
+    marker = min(str(d.getPath().getParent()) for d in done)
+    return json.loads(spark.read.text(marker).first()[0])["path"]
 
 
 def fit_stage(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[ReadingsPrep, str]:
     """Load the saved state if stage 1 finished, else fit and save it. Returns (state, 'reused'|'fitted')."""
-    if path_exists(spark, f"{out_dir}/state.done"):
-        return ReadingsPrep.from_state(load_state(spark, f"{out_dir}/state")), "reused"
+    saved = finished(spark, out_dir, "state")
+    if saved:
+        return ReadingsPrep.from_state(load_state(spark, saved)), "reused"
     prep = ReadingsPrep().fit(T.read_table(spark, data_dir, T.READINGS))
-    save_state(spark, f"{out_dir}/state", prep.to_state())
-    _marker(spark, f"{out_dir}/state.done", {"stage": "state"})
+    saved = f"{out_dir}/attempts/state-{uuid.uuid4().hex[:12]}"
+    save_state(spark, saved, prep.to_state())
+    _mark_done(spark, out_dir, "state", saved)
     return prep, "fitted"
 
 
-def committed_output(spark: SparkSession, out_dir: str) -> str | None:
-    if not path_exists(spark, f"{out_dir}/output.done"):
-        return None
-    return json.loads(spark.read.text(f"{out_dir}/output.done").first()[0])["path"]
-
-
 def write_stage(spark: SparkSession, data_dir: str, out_dir: str, prep: ReadingsPrep) -> str:
     attempt = f"{out_dir}/attempts/attempt-{uuid.uuid4().hex[:12]}"
     # Table and quarantine both come from the parsed rows: parse the text once.
@@ -47,14 +55,14 @@ def write_stage(spark: SparkSession, data_dir: str, out_dir: str, prep: Readings
     prepared, quarantine = prep.transform_parsed(parsed)
     quarantine.write.mode("errorifexists").parquet(f"{attempt}/quarantine")
     prepared.write.mode("errorifexists").parquet(f"{attempt}/table")
-    _marker(spark, f"{out_dir}/output.done", {"stage": "output", "path": f"{attempt}/table"})
+    _mark_done(spark, out_dir, "output", f"{attempt}/table")
     return f"{attempt}/table"
 
 
 def prepare_readings_resumable(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[DataFrame, dict]:
     """Run or resume readings preparation under ``out_dir``; returns (table, what each stage did)."""
     report = {}
-    done = committed_output(spark, out_dir)
+    done = finished(spark, out_dir, "output")
     if done:
         return spark.read.parquet(done), {"state": "skipped", "output": "reused"}
     prep, report["state"] = fit_stage(spark, data_dir, out_dir)

@@ -46,14 +46,5 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, columns=None) -> DataFrame:
-    """Read one raw table, keeping only ``columns`` (default: all known columns).
-
-    Parquet splits at row-group borders, so a table kept in a few large row
-    groups scans in a few tasks; parsing is CPU-bound, so such a scan is spread
-    by a hash of ``line_no`` over the cluster's cores.  Large tables already
-    scan in many splits and are left as they are (no extra shuffle)."""
-    df = spark.read.parquet(table_path(data_dir, name)).select(*(columns or COLUMNS[name]))
-    cores = spark.sparkContext.defaultParallelism
-    if "line_no" in df.columns and df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores, "line_no")
-    return df
+    """Read one raw table, keeping only ``columns`` (default: all known columns)."""
+    return spark.read.parquet(table_path(data_dir, name)).select(*(columns or COLUMNS[name]))
