@@ -138,7 +138,8 @@ def last_served(runs: DataFrame, budget: float) -> tuple[float, int] | None:
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of all sources takes, weights cycling 5, 2, 1."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "source", "text")
-    mixed = mix_sources(docs, n_words(F.col("text")))
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    # only the size of a text goes through the shuffles
+    mixed = mix_sources(docs.select("doc_id", "source", n_words(F.col("text")).alias("words")), F.col("words"))
     return mixed.select("doc_id", "mix.size", "mix.source_size", "mix.target",
                         (F.col("mix.size") * F.col("mix.repeats")).alias("taken"), "source")
