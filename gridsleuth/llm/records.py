@@ -36,13 +36,13 @@ ENCODED_AT_ONCE = 256
 NO_ID = -(1 << 63)          # stands for a null document id
 _MASK = 0xA282EAD8
 
-Piece = str | tuple[str]
-
 #: Byte-level vocabularies write each byte as one visible character: those that are none in Latin-1
 #: are written as the characters from 256 on.
 BYTE_LETTERS = {b: 256 + n for n, b in enumerate(
     b for b in range(256) if not (0x21 <= b <= 0x7E or 0xA1 <= b <= 0xAC or 0xAE <= b))}
 
+_BLANK = chr(BYTE_LETTERS[0x20])
+
 _encoders: dict[str, PieceEncoder] = {}
 
 
@@ -78,11 +78,14 @@ class PieceEncoder:
     A byte-level vocabulary never joins what a blank separates from a visible character before it,
     so a text may be cut there, and a plain word may be cut from the marks and the line after it.
     Each distinct piece is encoded once and kept as bytes.  Pieces not seen for long are forgotten.
+
+    A piece is named by its text without the blank before it; if it has none, a blank follows its name.
     """
 
     _ODD_SPACE = re.compile(r"\s ")
     _WORD = "[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+"
-    _PLAIN = re.compile(f"( ?{_WORD})([.,;:!?]*)(?:(\n)({_WORD})([.,;:!?]*))?")
+    _MARKS = r"[!-&(-/:-@\[-`{-~]*"      # no apostrophe: it may belong to a word
+    _PLAIN = re.compile(f"({_WORD})({_MARKS})(?:\n({_WORD})({_MARKS}))?( ?)")
 
     def __init__(self, path: str, most: int = CACHED_PIECES):
         from tokenizers import Tokenizer
@@ -92,24 +95,28 @@ class PieceEncoder:
         self.tokenizer.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.most = most
-        self.recent: dict[Piece, bytes] = {}
-        self.older: dict[Piece, bytes] = {}
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     @classmethod
-    def pieces(cls, text: str) -> list[Piece]:
-        """A text in pieces: a string stands for itself after a blank, a tuple of one string for that alone."""
+    def pieces(cls, text: str) -> list[str]:
+        """The names of a text's pieces, in order."""
         first, *rest = text.split(" ")
         if first and not cls._ODD_SPACE.search(text):
-            return [(first,), *rest]
+            return [first + " ", *rest]
         out = [first]
         for part in rest:
             if out[-1] and not out[-1][-1].isspace():
                 out.append(" " + part)
             else:
                 out[-1] += " " + part
-        return [(p,) for p in out]
+        return [p + " " for p in out]
 
-    def _learn(self, pieces: list[Piece]) -> dict[Piece, bytes]:
+    @staticmethod
+    def _text(name: str) -> str:
+        return name[:-1] if name.endswith(" ") else " " + name
+
+    def _learn(self, pieces: list[str]) -> dict[str, bytes]:
         """The ids of pieces that ``recent`` lacks; it gets those that may well come again."""
         recent, older, other, learned = self.recent, self.older, {}, {}
         for p in pieces:
@@ -117,30 +124,37 @@ class PieceEncoder:
                 continue
             ids = older.get(p)
             if ids is None:
-                plain = self._PLAIN.fullmatch(" " + p if isinstance(p, str) else p[0])
+                plain = self._PLAIN.fullmatch(p)
                 if plain is None:
                     other[p] = None
                     continue
-                ids = b"".join([self._atom(x) for x in plain.groups() if x])
-                if plain[3]:    # the end of a line and the next word hardly meet again
-                    learned[p] = ids
+                word, marks, next_word, next_marks, alone = plain.groups()
+                ids = self._atom(word + alone)
+                if marks:
+                    ids += self._atom(marks + " ")
+                if next_word:   # the end of a line and the next word hardly meet again
+                    ids += self._atom("\n ") + self._atom(next_word + " ")
+                    learned[p] = ids + self._atom(next_marks + " ") if next_marks else ids
                     continue
             recent[p] = learned[p] = ids
-        texts = [" " + p if isinstance(p, str) else p[0] for p in other]
+        texts = [self._text(p) for p in other]
         for i, p in enumerate(other):
             if i % ENCODED_AT_ONCE == 0:
                 encoded = self.tokenizer.encode_batch(texts[i:i + ENCODED_AT_ONCE], add_special_tokens=False)
             recent[p] = learned[p] = self._bytes(encoded[i % ENCODED_AT_ONCE].ids)
         return learned
 
-    def _atom(self, text: str) -> bytes:
-        """The ids of one plain word, with or without a blank before it, or of marks or a line feed."""
-        key = text[1:] if text[0] == " " else (text,)
-        ids = self.recent.get(key) or self.older.get(key)
+    def _atom(self, name: str) -> bytes:
+        """The ids of one plain word, of marks or of a line feed."""
+        ids = self.recent.get(name) or self.older.get(name)
         if ids is None:
-            written = text.encode().decode("latin-1").translate(BYTE_LETTERS)
+            text = self._text(name)
+            if text.isascii() and text != "\n":
+                written = text.replace(" ", _BLANK)
+            else:
+                written = text.encode().decode("latin-1").translate(BYTE_LETTERS)
             ids = self._bytes([t.id for t in self.tokenizer.model.tokenize(written)])
-        self.recent[key] = ids
+        self.recent[name] = ids
         return ids
 
     def _bytes(self, ids: list[int]) -> bytes:
