@@ -11,7 +11,7 @@ A shard file holds records one after another:
 A checksum is masked, as rotated right by 15 bits plus a constant, so that data which itself holds
 checksums stays safe.  Shards are written by Spark's own file writer: failed and repeated tasks
 leave no partial files, and any store that Spark writes to will do.  Beside the shards lies a Parquet
-index with the place of every record.
+index, made by reading them back, with the place of every record and a checksum of its ids.
 """
 
 from __future__ import annotations
@@ -211,12 +211,22 @@ def write_records(docs: DataFrame, folder: str, tokenizer_path: str, text: str =
     (ordered.mapInArrow(encode, "record binary").select(F.col("record").cast("string").alias("value"))
      .write.option("compression", "none").text(f"{folder}/shards"))
     width = encoder(tokenizer_path).dtype.itemsize
-    read_records(spark, folder, width).drop("ids").write.parquet(f"{folder}/index")
+    read_records(spark, folder, width, checksums=True).write.parquet(f"{folder}/index")
 
 
-def read_records(spark: SparkSession, folder: str, width: int) -> DataFrame:
-    """All records of the shards: shard, position, key, offset, length, n_tokens, ids (binary, ``width`` bytes each)."""
-    schema = "shard int, position long, key long, offset long, length long, n_tokens long, ids binary"
+def id_checksum(ids: memoryview, width: int) -> int:
+    """CRC-32 of the ids as little-endian unsigned 32-bit integers."""
+    return zlib.crc32(np.frombuffer(ids, dtype=f"<u{width}").astype("<u4"))
+
+
+def read_records(spark: SparkSession, folder: str, width: int, checksums: bool = False) -> DataFrame:
+    """All records of the shards: shard, position, key, offset, length, n_tokens, ids (binary, ``width`` bytes each).
+
+    With ``checksums``, ``ids_crc32`` stands in place of the ids, which then stay in the task that reads them.
+    """
+    last, last_type = ("ids_crc32", pa.int64()) if checksums else ("ids", pa.binary())
+    schema = ("shard int, position long, key long, offset long, length long, n_tokens long, "
+              f"{last} {'long' if checksums else 'binary'}")
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         release_encoders()      # a worker that wrote before needs their memory for the shards
@@ -225,19 +235,20 @@ def read_records(spark: SparkSession, folder: str, width: int) -> DataFrame:
                 found = []
                 for position, (at, payload) in enumerate(unframe(content.as_py())):
                     key = int.from_bytes(payload[:8], "little", signed=True)
+                    ids = payload[8:]
                     found.append((shard.as_py(), position, None if key == NO_ID else key, at, len(payload) + 12,
-                                  (len(payload) - 8) // width, bytes(payload[8:])))
+                                  len(ids) // width, id_checksum(ids, width) if checksums else bytes(ids)))
                     if len(found) == 2000:
                         yield as_batch(found)
                         found = []
                 yield as_batch(found)
 
-    types = [pa.int32(), *[pa.int64()] * 5, pa.binary()]
+    types = [pa.int32(), *[pa.int64()] * 5, last_type]
 
     def as_batch(found: list[tuple]) -> pa.RecordBatch:
         columns = list(zip(*found)) or [()] * len(types)
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
-                                          ["shard", "position", "key", "offset", "length", "n_tokens", "ids"])
+                                          ["shard", "position", "key", "offset", "length", "n_tokens", last])
 
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(f"{folder}/shards")
              .select(F.regexp_extract("path", r"part-(\d+)", 1).cast("int").alias("shard"), "content"))
@@ -254,28 +265,12 @@ def token_starts(index: DataFrame) -> DataFrame:
             .join(sizes, "shard").withColumn("start", F.col("start") + F.col("shard_start")).drop("shard_start"))
 
 
-def id_checksums(records: DataFrame, width: int) -> DataFrame:
-    """Replaces ``ids`` by ``ids_crc32``, taken over the ids as little-endian unsigned 32-bit integers."""
-    kept = [c for c in records.columns if c != "ids"]
-
-    def checksum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            crc = [zlib.crc32(np.frombuffer(x.as_py(), dtype=f"<u{width}").astype("<u4"))
-                   for x in batch.column(len(kept))]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(crc, pa.int64())], [*kept, "ids_crc32"])
-
-    types = dict(records.dtypes)
-    return records.select(*kept, "ids").mapInArrow(
-        checksum, ", ".join(f"{c} {types[c]}" for c in kept) + ", ids_crc32 long")
-
-
 def encoded_corpus(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Write ``docs`` as records in a new shared folder and describe every record as read back."""
+    """Write ``docs`` as records in a new shared folder and describe every record as read back from the shards."""
     spark = docs.sparkSession
     folder = new_run_dir(spark, "token-records")
     write_records(docs, folder, tokenizer_path)
-    width = encoder(tokenizer_path).dtype.itemsize
-    read = token_starts(id_checksums(read_records(spark, folder, width), width))
+    read = token_starts(spark.read.parquet(f"{folder}/index"))
     return read.select(F.col("key").alias("doc_id"), "start", "n_tokens", "ids_crc32", "shard", "offset", "length")
 
 

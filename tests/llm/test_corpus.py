@@ -7,6 +7,7 @@ import hashlib
 import math
 import os
 import random
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -235,6 +236,8 @@ def test_records_come_back_in_order(spark, tokenizer_path):
     shard = spark.read.format("binaryFile").load(f"{folder}/shards/part-{some['shard']:05d}-*").first()["content"]
     payload = next(records.unframe(shard[some["offset"]:some["offset"] + some["length"] + 1]))[1]
     assert int.from_bytes(payload[:8], "little") == 21
+    ids = encoder.tokenizer.encode(next(t for i, t, _ in rows if i == 21), add_special_tokens=False).ids + [2]
+    assert some["ids_crc32"] == zlib.crc32(b"".join(i.to_bytes(4, "little") for i in ids))
     assert records.encoded_corpus(docs.limit(0), tokenizer_path).count() == 0
 
 
