@@ -1,93 +1,93 @@
-"""Category encoders fitted on a whole table and applied as native expressions.
+"""Category encoders fitted on a whole table.
 
 * ``SortedCodes``: code = 0-based rank of the exact text among the distinct
   texts in code-point order (the empty string is a value); null or unseen -> -1.
-* ``FirstSeenCodes``: code = order of first appearance (smallest order value).
+* ``FirstSeenCodes``: code = order of first appearance (smallest order value);
+  null stays null, unseen -> -1.
 * ``MultiHot``: split on commas without trimming; one 0/1 flag per word of the
   sorted vocabulary.
 
-Fitting aggregates on the executors and brings only the distinct values to
-the driver, with a hard size check; the fitted vocabulary becomes a literal
-map inside the plan, so applying it needs no join and no shuffle.
+The distinct texts are numbered on the executors and kept as a table ``text, code``
+in the shared folder, which the saved state names.  Encoding joins that table, and
+Spark broadcasts it as long as it is small, so a vocabulary may be of any size.
+Only ``MultiHot`` holds its words itself, since each row gets a flag for every one.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_MAX_CATEGORIES = 10_000
+from ..session import cut_lineage, new_run_dir
 
+# monotonically_increasing_id: the partition above these bits, the place in it below.
+PLACE_BITS = 33
 
-def _checked(values: list, max_size: int, what: str) -> list:
-    if len(values) > max_size:
-        raise ValueError(f"{what}: more than {max_size} distinct values; raise max_size "
-                         "only if the vocabulary is known to stay bounded")
-    return values
 
+def write_codes(texts: DataFrame, order: list[str]) -> str:
+    """Number the rows of ``texts`` (one per ``text``) from 0 in ``order``; returns the folder of ``text, code``.
 
-def _lookup(vocab: list[str], col: Column) -> Column:
-    if not vocab:
-        return F.lit(None).cast("int")
-    mapping = F.create_map(*[x for i, v in enumerate(vocab) for x in (F.lit(v), F.lit(i))])
-    return F.try_element_at(mapping, col)
-
-
-def split_words(col) -> Column:
-    """Comma-separated words, no trimming; trailing and empty entries kept."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.split(c, ",", -1)
+    The texts are range-sorted over the cluster; a partition's first number is the sum
+    of the sizes of those before it."""
+    ordered = cut_lineage(texts.repartitionByRange(*order).sortWithinPartitions(*order)
+                          .select("text", F.monotonically_increasing_id().alias("id")))
+    part = F.shiftright("id", PLACE_BITS).alias("part")
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ordered.groupBy(part).count().select(
+        "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
+    place = F.col("id").bitwiseAND((1 << PLACE_BITS) - 1)
+    path = new_run_dir(texts.sparkSession, "codes")
+    (ordered.select("text", "id", part).join(F.broadcast(starts), "part")
+     .select("text", (F.col("start") + place).cast("int").alias("code")).write.parquet(path))
+    return path
 
 
 @dataclass
-class SortedCodes:
+class TextCodes:
     column: str
-    vocabulary: list = field(default_factory=list)
-
-    @classmethod
-    def fit(cls, df: DataFrame, column: str, max_size: int = DEFAULT_MAX_CATEGORIES):
-        vals = [r[0] for r in df.where(F.col(column).isNotNull()).select(column).distinct()
-                .limit(max_size + 1).collect()]
-        return cls(column, sorted(_checked(vals, max_size, column)))
+    path: str | None = None
+    null_code: ClassVar[int | None] = None
 
-    def code(self, col=None) -> Column:
-        c = F.col(col or self.column)
-        return F.when(c.isNull(), F.lit(-1)).otherwise(F.coalesce(_lookup(self.vocabulary, c), F.lit(-1)))
+    def encode(self, df: DataFrame, out: str | None = None) -> DataFrame:
+        """``df`` with the code of its text in ``out`` (default: in place of the text)."""
+        codes = df.sparkSession.read.schema("text string, code int").parquet(self.path).select(
+            F.col("text").alias("_text"), F.col("code").alias("_code"))
+        code = F.when(F.col(self.column).isNull(), F.lit(self.null_code)).otherwise(F.coalesce("_code", F.lit(-1)))
+        return (df.join(codes, F.col(self.column) == F.col("_text"), "left")
+                .withColumn(out or self.column, code.cast("int")).drop("_text", "_code"))
 
     def to_state(self) -> dict:
-        return {"column": self.column, "vocabulary": self.vocabulary}
+        return {"column": self.column, "codes": self.path}
 
     @classmethod
     def from_state(cls, s: dict):
-        return cls(s["column"], list(s["vocabulary"]))
+        return cls(s["column"], s["codes"])
 
 
-@dataclass
-class FirstSeenCodes:
-    column: str
-    vocabulary: list = field(default_factory=list)
+class SortedCodes(TextCodes):
+    null_code = -1
 
     @classmethod
-    def fit(cls, df: DataFrame, column: str, order: str = "line_no",
-            max_size: int = DEFAULT_MAX_CATEGORIES):
-        rows = (df.where(F.col(column).isNotNull()).groupBy(column)
-                .agg(F.min(order).alias("first")).limit(max_size + 1).collect())
-        rows = _checked(rows, max_size, column)
-        return cls(column, [r[0] for r in sorted(rows, key=lambda r: (r[1], r[0]))])
-
-    def code(self, col=None) -> Column:
-        """Code of the text; null stays null, a text unseen at fit time gives -1."""
-        c = F.col(col or self.column)
-        return F.when(c.isNotNull(), F.coalesce(_lookup(self.vocabulary, c), F.lit(-1)))
+    def fit(cls, df: DataFrame, column: str):
+        texts = df.select(F.col(column).alias("text")).where("text is not null").distinct()
+        return cls(column, write_codes(texts, ["text"]))
 
-    def to_state(self) -> dict:
-        return {"column": self.column, "vocabulary": self.vocabulary}
 
+class FirstSeenCodes(TextCodes):
     @classmethod
-    def from_state(cls, s: dict):
-        return cls(s["column"], list(s["vocabulary"]))
+    def fit(cls, df: DataFrame, column: str, order: str = "line_no"):
+        texts = (df.select(F.col(column).alias("text"), F.col(order).alias("first")).where("text is not null")
+                 .groupBy("text").agg(F.min("first").alias("first")))
+        return cls(column, write_codes(texts, ["first", "text"]))
+
+
+def split_words(col) -> Column:
+    """Comma-separated words, no trimming; trailing and empty entries kept."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.split(c, ",", -1)
 
 
 @dataclass
@@ -96,10 +96,9 @@ class MultiHot:
     vocabulary: list = field(default_factory=list)
 
     @classmethod
-    def fit(cls, df: DataFrame, column: str, max_size: int = DEFAULT_MAX_CATEGORIES):
-        words = (df.select(F.explode(split_words(column)).alias("w")).distinct()
-                 .limit(max_size + 1).collect())
-        return cls(column, sorted(_checked([r[0] for r in words], max_size, column)))
+    def fit(cls, df: DataFrame, column: str):
+        words = df.select(F.explode(split_words(column)).alias("w")).distinct().collect()
+        return cls(column, sorted(r["w"] for r in words))
 
     def flags(self, col=None) -> Column:
         """array<int>: 1 where the row's list holds the vocabulary word; unseen words ignored."""

@@ -49,11 +49,6 @@ class Standardizer:
         return cls(dict(s["mean"]), dict(s["std"]))
 
 
-def fit_mean(df: DataFrame, column: str) -> float | None:
-    """Arithmetic mean of the non-null values."""
-    return df.agg(F.avg(column)).first()[0]
-
-
 def fit_mode(df: DataFrame, column: str):
     """Most frequent non-null value; ties go to the smallest value."""
     row = (df.where(F.col(column).isNotNull()).groupBy(column).count()

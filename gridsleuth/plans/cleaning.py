@@ -272,7 +272,7 @@ def contract_status_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     c = T.read_table(spark, data_dir, T.CONTRACTS, ["line_no", "supply_status"])
     enc = SortedCodes.fit(c, "supply_status")
     _fit_and_save(spark, "encode_sorted", enc.to_state())
-    return c.select("line_no", enc.code().alias("code"))
+    return enc.encode(c, "code").select("line_no", "code")
 
 
 CONTRACT_STATUS_CODES_SQL = """
@@ -288,7 +288,7 @@ def magnitude_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     r = T.read_table(spark, data_dir, T.READINGS, ["line_no", "magnitude"])
     enc = FirstSeenCodes.fit(r, "magnitude", order="line_no")
     _fit_and_save(spark, "encode_first_seen", enc.to_state())
-    return r.select("line_no", enc.code().alias("code"))
+    return enc.encode(r, "code").select("line_no", "code")
 
 
 MAGNITUDE_CODES_SQL = """

@@ -1,8 +1,8 @@
 """Clean and encode the six raw tables into numeric feature tables.
 
 Each source has a preparer with ``fit`` (aggregates on the executors: means,
-scalers, vocabularies), ``transform`` (one projection, no shuffle) and a JSON
-state, so new deliveries are scored with the statistics of the training run.
+scalers, vocabularies), ``transform`` (a projection, joined with the codes of category texts) and a
+JSON state, so new deliveries are scored with the statistics of the training run.
 ``transform`` returns ``(prepared, quarantine)``; quarantined rows carry a
 reason and never reach the features.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions import parse as P
 from ..functions.cyclic import date_features, datetime_features, slot_features
-from ..operators.encoders import DEFAULT_MAX_CATEGORIES, FirstSeenCodes, MultiHot, SortedCodes
+from ..operators.encoders import FirstSeenCodes, MultiHot, SortedCodes
 from ..operators.fill import fill_forward_backward
 from ..operators.labels import prepare_labels
 from ..operators.scaling import Standardizer, fit_mode
@@ -46,15 +46,15 @@ def _date_names(prefix: str) -> list[str]:
         [f"{prefix}_year"]
 
 
-def _pooled(groups, n_col: str, mean_col: str, var_col: str):
-    """Mean and population variance of the union of groups (exact parallel combination)."""
-    parts = [(g[n_col], g[mean_col], g[var_col]) for g in groups if g[n_col]]
-    n = sum(p[0] for p in parts)
-    if not n:
+def _pooled(groups: DataFrame, n: str, mean: str, var: str) -> tuple[float | None, float | None, int]:
+    """Mean, population variance and size of the union of groups (exact parallel combination)."""
+    some = groups.where(F.col(n) > 0)
+    total = some.agg(F.sum(n).alias("n"), F.sum(F.col(n) * F.col(mean)).alias("sum")).first()
+    if not total["n"]:
         return None, None, 0
-    mean = sum(k * m for k, m, _ in parts) / n
-    m2 = sum(k * v + k * (m - mean) ** 2 for k, m, v in parts)
-    return mean, m2 / n, n
+    mu = total["sum"] / total["n"]
+    squares = some.agg(F.sum(F.col(n) * (F.col(var) + (F.col(mean) - mu) ** 2))).first()[0]
+    return mu, squares / total["n"], total["n"]
 
 
 # ---------------------------------------------------------------- readings
@@ -87,36 +87,33 @@ class ReadingsPrep:
         return self.fit_kept(self.kept(parse_readings(raw)))
 
     def fit_kept(self, kept: DataFrame) -> "ReadingsPrep":
-        """One pass over kept parsed rows (``line_no, y, val_num, magnitude``): statistics per
-        magnitude text (a handful of groups), combined on the driver.  The mean fill leaves
+        """One pass over kept parsed rows (``line_no, y, val_num, magnitude``) gives statistics per
+        magnitude text, from which all else is combined.  The mean fill leaves
         the mean unchanged and scales the population variance by (parsed rows / all rows)."""
-        groups = kept.groupBy("magnitude").agg(
+        groups = cut_lineage(kept.groupBy("magnitude").agg(
             F.min("line_no").alias("first"), F.count(F.lit(1)).alias("n"),
             F.count("val_num").alias("nv"), F.avg("val_num").alias("mv"), F.var_pop("val_num").alias("vv"),
             F.count("y").alias("ny"), F.avg("y").alias("my"), F.var_pop("y").alias("vy"),
-        ).limit(DEFAULT_MAX_CATEGORIES + 1).collect()
-        if len(groups) > DEFAULT_MAX_CATEGORIES:
-            raise ValueError("magnitude: too many distinct values")
+        ))
         mu, var, n_val = _pooled(groups, "nv", "mv", "vv")
         my, vy, _ = _pooled(groups, "ny", "my", "vy")
-        n = sum(g["n"] for g in groups)
+        n = groups.agg(F.sum("n")).first()[0]
         self.val_mean = mu
         std_val = None if var is None else (var * n_val / n) ** 0.5
         self.scaler = Standardizer({"val": mu, "year": my},
                                    {"val": std_val, "year": None if vy is None else vy ** 0.5})
-        seen = sorted((g for g in groups if g["magnitude"] is not None), key=lambda g: (g["first"], g["magnitude"]))
-        self.magnitude = FirstSeenCodes("magnitude", [g["magnitude"] for g in seen])
+        self.magnitude = FirstSeenCodes.fit(groups, "magnitude", order="first")
         return self
 
     def features(self, parsed: DataFrame, keep=()) -> DataFrame:
         """Prepared feature columns; ``keep`` names parsed columns passed through."""
         filled = F.coalesce(F.col("val_num"), F.lit(self.val_mean).cast("double"))
-        return parsed.select(*keep,
+        return self.magnitude.encode(parsed, "_magnitude").select(*keep,
             "supply_key", "line_no",
             self.scaler.scaled("year", F.col("y").cast("double")).alias("year"),
             *slot_features(F.col("m"), F.col("d"), F.col("slot")),
             self.scaler.scaled("val", filled).alias("val"),
-            self.magnitude.code().alias("magnitude"),
+            F.col("_magnitude").alias("magnitude"),
         )
 
     def transform(self, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -179,7 +176,7 @@ class ContractsPrep:
         base = self._base(raw)
         cols = ["supply_key", "line_no", "supply_status", "available_power"] + \
             _ts_names("begin_date_ref") + _ts_names("end_date_ref") + ([EVENT_TIME] if with_time else [])
-        out = (base.withColumn("supply_status", self.status.code())
+        out = (self.status.encode(base)
                .transform(lambda d: self.scaler.transform(d, self.SCALED)).select(*cols))
         p = self.parsed(raw)
         q = _quarantine(p.where(~self._ok()),
@@ -233,10 +230,9 @@ class WorksPrep:
     def transform(self, raw: DataFrame, with_time: bool = False) -> tuple[DataFrame, DataFrame]:
         kept = self.kept(raw).withColumn(
             "woa_activity_subtype", F.coalesce("woa_activity_subtype", F.lit(self.subtype_mode)))
-        out = kept.select(
+        out = self.subtype.encode(self.kind.encode(kept)).select(
             "supply_key", "line_no", *([F.col("ts").alias(EVENT_TIME)] if with_time else []),
-            self.kind.code().alias("woa_activity_type"),
-            self.subtype.code().alias("woa_activity_subtype"),
+            "woa_activity_type", "woa_activity_subtype",
             *datetime_features(F.col("ts"), "woe_dt_execution_", year_as_double=True),
         ).withColumn("woe_dt_execution_year", self.scaler.scaled("y", F.col("woe_dt_execution_year")))
         p = self.parsed(raw)
@@ -288,7 +284,7 @@ class OutagesPrep:
     def transform(self, raw: DataFrame, with_time: bool = False) -> tuple[DataFrame, DataFrame]:
         cols = ["supply_key", "line_no", "tipologia_interruzione", "durata_netta"] + \
             _date_names("start_date") + _date_names("end_date") + ([EVENT_TIME] if with_time else [])
-        out = (self._base(raw).withColumn("tipologia_interruzione", self.kind.code())
+        out = (self.kind.encode(self._base(raw))
                .transform(lambda d: self.scaler.transform(d, self.SCALED)).select(*cols))
         p = self.parsed(raw)
         q = _quarantine(p.where(~self._ok()),

@@ -276,6 +276,27 @@ FROM err, t
 """
 
 
+DETECT_SINGLE_SOURCE_SQL = f"""
+WITH e AS ({RECONSTRUCTION_ERROR_SQL}),
+t AS (SELECT avg(rec_error) + stddev_pop(rec_error) AS threshold FROM e
+      WHERE supply_key IN (SELECT supply_key FROM ({LABELS_SQL}) WHERE cluster = 2))
+SELECT supply_key, rec_error, threshold, CAST(coalesce(rec_error >= threshold, false) AS INTEGER) AS flag FROM e, t
+"""
+
+THRESHOLD_EVALUATION_SQL = f"""
+WITH s AS (SELECT error, flag, CAST(cluster <> 2 AS INTEGER) AS truth
+           FROM ({READINGS_THRESHOLD_SCREEN_SQL}) JOIN ({LABELS_SQL}) USING (supply_key)),
+c AS (SELECT count(*) FILTER (truth = 1 AND flag = 1) AS tp, count(*) FILTER (truth = 0 AND flag = 1) AS fp,
+             count(*) FILTER (truth = 1 AND flag = 0) AS fn, count(*) FILTER (truth = 0 AND flag = 0) AS tn FROM s),
+a AS (SELECT avg(CASE WHEN p.error > n.error THEN 1.0 WHEN p.error = n.error THEN 0.5 ELSE 0.0 END) AS auc
+      FROM s p, s n WHERE p.truth = 1 AND n.truth = 0)
+SELECT tp, fp, fn, tn, coalesce((tp + tn) / nullif(tp + fp + fn + tn, 0), 0) AS accuracy,
+  coalesce(tp / nullif(tp + fp, 0), 0) AS precision, coalesce(tp / nullif(tp + fn, 0), 0) AS recall,
+  coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0) AS f1, auc
+FROM c, a
+"""
+
+
 def screen_errors_by_class(spark: SparkSession, data_dir: str, alpha: float = 0.5) -> DataFrame:
     """The readings screen summarised per inspection class: keys, error mean, std, min, max and
     flagged keys -- how well the screen separates suspects from regular points."""

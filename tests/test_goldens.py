@@ -52,16 +52,27 @@ def test_cyclic_datetime_example(spark):
 def test_encoders(spark):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(["b", "", "a", None, "B", "10", "2"])], "o int, c string")
     enc = SortedCodes.fit(df, "c")
-    assert [r[0] for r in df.orderBy("o").select(enc.code()).collect()] == [5, 0, 4, -1, 3, 1, 2]
+    assert [r["c"] for r in enc.encode(df).orderBy("o").collect()] == [5, 0, 4, -1, 3, 1, 2]
+    unseen = spark.createDataFrame([("a",), ("new",), (None,)], "c string")
+    again = SortedCodes.from_state(enc.to_state())
+    assert {r["c"]: r["n"] for r in again.encode(unseen, "n").collect()} == {"a": 4, "new": -1, None: -1}
     d2 = spark.createDataFrame([(i, v) for i, v in enumerate(["R", "A", "R", "N"])], "line_no int, m string")
     fs = FirstSeenCodes.fit(d2, "m")
-    assert [r[0] for r in d2.orderBy("line_no").select(fs.code()).collect()] == [0, 1, 0, 2]
+    assert [r["m"] for r in fs.encode(d2).orderBy("line_no").collect()] == [0, 1, 0, 2]
     d3 = spark.createDataFrame([(0, "b,a,b"), (1, "")], "i int, w string")
     mh = MultiHot.fit(d3, "w")
     assert mh.vocabulary == ["", "a", "b"]
     assert [r[0] for r in d3.orderBy("i").select(mh.flags()).collect()] == [[0, 1, 1], [1, 0, 0]]
 
 
+def test_codes_of_many_texts(spark):
+    texts = spark.range(30000).select(F.col("id").cast("string").alias("t"), (-F.col("id")).alias("line_no")).repartition(7)
+    want = {t: k for k, t in enumerate(sorted(str(i) for i in range(30000)))}
+    assert {r["t"]: r["n"] for r in SortedCodes.fit(texts, "t").encode(texts, "n").collect()} == want
+    first = FirstSeenCodes.fit(texts, "t").encode(texts, "n")
+    assert all(int(r["t"]) == 29999 - r["n"] for r in first.collect())
+
+
 def test_fill_forward_backward_across_buckets(spark):
     # A first key with values in separate order buckets, and a key with no value at all.
     rows = [(1, 1, None), (1, 2, 3.0), (1, 3, None), (1, 4, 6.0), (1, 5, None), (2, 1, None), (2, 2, None)]

@@ -27,6 +27,13 @@ def test_readings_screen_matches_sql(spark, sf_small):
                  S.READINGS_THRESHOLD_SCREEN_SQL, ["supply_key"], rtol=1e-7, atol=1e-9)
 
 
+@pytest.mark.parametrize("job,sql,key", [(S.detect_single_source_job, S.DETECT_SINGLE_SOURCE_SQL, ["supply_key"]),
+                                         (S.threshold_evaluation, S.THRESHOLD_EVALUATION_SQL, ["tp"])],
+                         ids=["detect_single_source", "threshold_evaluation"])
+def test_flags_and_their_evaluation_match_sql(spark, sf_small, job, sql, key):
+    spark_vs_sql(spark, sf_small, job(spark, sf_small), sql, key, rtol=1e-7, atol=1e-9)
+
+
 # The reconstruction statement builds a dense key x L x 9 grid: checked on the small tables only.
 ODD_CASES = [c for c in CASES if c[0] is not S.reconstruction_error_job]
 
