@@ -159,9 +159,9 @@ def compare_rest(left: DataFrame, texts: DataFrame, similarity: float) -> DataFr
 
 def duplicate_classes(docs: DataFrame, text: str = "text", key: str = "doc_id",
                       similarity: float = SIMILARITY) -> DataFrame:
-    """(key, node, class_id) for each row of ``docs``: texts linked by similarity share a class.
+    """(key, node, root, class_id) for each row of ``docs``: texts linked by similarity share a class.
 
-    ``class_id`` is the least key of the class, ``node`` a hash of the text.  Equal texts are one
+    ``class_id`` is the least key of the class, ``node`` a hash of the text, ``root`` the least of them in the class.  Equal texts are one
     class, null and empty ones too; texts under five words are like equal ones only.  Rows with a null
     key take part; a class of none but those has a null id.  An empty table gives an empty result.
     """
@@ -205,13 +205,16 @@ def duplicate_classes(docs: DataFrame, text: str = "text", key: str = "doc_id",
     placed = (rows.select("key", "node").join(roots.withColumnRenamed("node", "linked"), F.col("node") == F.col("linked"), "left")
               .select("key", "node", F.coalesce("root", "node").alias("root")))
     classes = placed.groupBy("root").agg(F.min("key").alias("class_id"))
-    return placed.join(classes, "root").select(F.col("key").alias(key), "node", "class_id")
+    return placed.join(classes, "root").select(F.col("key").alias(key), "node", "root", "class_id")
 
 
 def keep_one(docs: DataFrame, text: str = "text", key: str = "doc_id", similarity: float = SIMILARITY) -> DataFrame:
-    """``docs`` with one row of each class of near-duplicates: one with the least key."""
+    """``docs`` with one row of each class of near-duplicates: one with the least key.
+
+    Texts of rows without a key are told apart like all others.
+    """
     classes = duplicate_classes(docs, text, key, similarity)
-    kept = (classes.groupBy("class_id").agg(F.min(F.struct(F.col(key).isNull().alias("no_key"), F.col(key).alias("key"),
+    kept = (classes.groupBy("root").agg(F.min(F.struct(F.col(key).isNull().alias("no_key"), F.col(key).alias("key"),
                                                            F.col("node").alias("node"))).alias("kept"))
             .select("kept.key", "kept.node"))
     named = docs.withColumn("_node", F.xxhash64(F.coalesce(F.col(text), F.lit(""))))

@@ -137,6 +137,12 @@ def test_near_duplicates_share_a_class(spark):
     assert near_duplicates.duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_rows_without_a_key_are_told_apart(spark):
+    first, second = " ".join(prose(60, 30)), " ".join(prose(60, 31))
+    docs = spark.createDataFrame([(None, first), (None, second), (None, second), (4, first + " more")], "doc_id long, text string")
+    assert sorted(r["text"] for r in near_duplicates.keep_one(docs).collect()) == sorted([first + " more", second])
+
+
 def test_signatures_estimate_probability_jaccard():
     rng = np.random.default_rng(6)
     elements = rng.integers(0, 1 << 62, 400).astype(np.uint64)
