@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from gridsleuth.llm import language_model, mixing, near_duplicates, records, substrings, topk, words
 from gridsleuth.llm.components import connected_components
@@ -216,10 +217,14 @@ def tokenizer_path():
 
 def test_pieces_encode_like_whole_texts(tokenizer_path):
     encoder, rng = records.PieceEncoder(tokenizer_path, most=50), random.Random(9)
+    plain = Tokenizer.from_file(tokenizer_path)
     texts = ["", "  a  b", "it's we'll. no\nYes,ok  ", "<|endoftext|> x", "naïve ßa x​ y\x1c z", "größer. Über\nÉté, 12 3,4"]
+    end = "<|endoftext|>"
+    texts += [f"a {end} b", f"in{end}side", f"a\n{end}\nb", f"a  {end}  b", f"it{end}'s", f"{end}{end} {end}", f" {end}\n ", "<|endof text|>"]
+    texts += ["".join(rng.choice([*" \n\t a,'", end]) for _ in range(12)) for _ in range(500)]
     texts += ["".join(rng.choice(" \n\t ab.é1'　\u0085,ßA\x1f") for _ in range(30)) for _ in range(500)]
     for text in texts:
-        ids = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        ids = plain.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(encoder.encode(text), encoder.dtype).tolist() == ids
 
 
