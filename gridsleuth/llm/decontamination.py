@@ -5,6 +5,10 @@ item's runs of ``q`` bytes with it, all on at most ``e + 1`` neighbouring diagon
 are counted in overlapping bands of diagonals, only bands that reach the bound are kept, and a banded
 alignment decides.  Texts and items are compared in lower case with single blanks.
 
+Long items also count when a text has only a part of them, or the whole with more edits: any stretch of
+STRETCH bytes within STRETCH_EDITS edits will do.  The same lemma holds for each stretch, so those with
+enough shared runs are found by one pass over the runs in order.
+
 Each task holds the index of one bounded block of benchmark items; no text leaves its task.
 """
 
@@ -22,6 +26,8 @@ from gridsleuth.llm.columns import with_text_columns
 Q = 12
 #: Edits allowed for each byte of an item.
 EDIT_RATE = 0.05
+#: Bytes of an item that are enough by themselves, and the edits allowed there: a word of six letters.
+STRETCH, STRETCH_EDITS = 100, 6
 #: Shorter items would be found by chance.
 MIN_BYTES = 40
 #: Text of the benchmark items that tasks hold at a time; more items are searched in further passes.
@@ -81,8 +87,60 @@ def alignment_edits(item: bytes, region: bytes, most: int) -> int:
     return int(min(row.min(), most + 1))
 
 
+def stretch_edits(item: bytes, first: int, last: int, data: bytes, diagonal: int, width: int) -> np.ndarray:
+    """Edits between each stretch of the item that begins at ``first`` to ``last`` and the text, on ``width`` diagonals."""
+    a, n = np.frombuffer(item, np.uint8), last - first + 1
+    begin, end = first + diagonal, last + diagonal + STRETCH + width
+    text = np.frombuffer(data[max(begin, 0):max(end, 0)], np.uint8).astype(np.int16)
+    before = min(max(-begin, 0), end - begin)
+    text = np.pad(text, (before, end - begin - before - len(text)), constant_values=-1)
+    windows = np.lib.stride_tricks.sliding_window_view(text, width)
+    steps, row = np.arange(width), np.zeros((n, width), np.int64)
+    for i in range(STRETCH):
+        dropped = np.pad(row[:, 1:], ((0, 0), (0, 1)), constant_values=STRETCH) + 1
+        row = np.minimum(row + (windows[i:i + n] != a[first + i:first + i + n, None]), dropped)
+        row = np.minimum.accumulate(row - steps, axis=1) + steps
+    return row.min(axis=1)
+
+
+def banded_runs(item: np.ndarray, diagonal: np.ndarray, at: np.ndarray, step: np.ndarray | int) -> np.ndarray:
+    """Rows (item, band, position) of shared runs in order, each once; a band covers two steps of diagonals."""
+    band = np.floor_divide(diagonal, step)
+    return np.unique(np.stack([np.tile(item, 2), np.concatenate([band, band - 1]), np.tile(at, 2)], axis=1), axis=0)
+
+
+def find_stretches(data: bytes, index: ItemIndex, item: np.ndarray, diagonal: np.ndarray,
+                   at: np.ndarray) -> dict[int, tuple[int, int]]:
+    """(byte position, edits) of a stretch of each item that has one in the text, by the runs they share."""
+    shared, step = STRETCH - Q + 1 - Q * STRETCH_EDITS, STRETCH_EDITS + 1
+    found: dict[int, tuple[int, int]] = {}
+    if len(item) < shared:
+        return found
+    runs = banded_runs(item, diagonal, at, step)
+    low, high = runs[:max(len(runs) - shared + 1, 0)], runs[shared - 1:]
+    close = (low[:, :2] == high[:, :2]).all(axis=1) & (high[:, 2] - low[:, 2] <= STRETCH - Q)
+    low, high = low[close], high[close]
+    groups = np.flatnonzero(np.append(True, (low[1:, :2] != low[:-1, :2]).any(axis=1))) if len(low) else []
+    for g, end in zip(groups, [*groups[1:], len(low)]):
+        k, b = low[g, :2].tolist()
+        text = index.texts[k]
+        if k in found or len(text) < STRETCH:
+            continue
+        first = max(0, int(high[g, 2]) + Q - STRETCH)
+        last = min(len(text) - STRETCH, int(low[end - 1, 2]))
+        whole = next((s for s in range(first, last + 1)
+                      if text[s:s + STRETCH] in data[max(0, s + b * step):max(0, s + (b + 2) * step + STRETCH)]), None)
+        if whole is not None:
+            found[k] = (max(0, whole + b * step), 0)
+            continue
+        edits = stretch_edits(text, first, last, data, b * step, 2 * step)
+        if edits.min() <= STRETCH_EDITS:
+            found[k] = (max(0, first + int(edits.argmin()) + b * step), int(edits.min()))
+    return found
+
+
 def find_items(data: bytes, index: ItemIndex) -> list[tuple[int, int, int]]:
-    """(item id, byte position, edits) of each benchmark item that stands in a normalised text."""
+    """(item id, byte position, edits) of each benchmark item that stands in a normalised text, whole or in part."""
     runs = byte_runs(data)
     near = np.flatnonzero(index.present[runs >> np.uint64(64 - _PRESENT_BITS)])
     if not len(near):
@@ -94,9 +152,7 @@ def find_items(data: bytes, index: ItemIndex) -> list[tuple[int, int, int]]:
     entry = np.repeat(low - np.append(0, np.cumsum(n)[:-1]), n) + np.arange(n.sum())
     item, at = index.item[entry], index.at[entry]
     diagonal = np.repeat(near, n) - at
-    step = index.edits[item] + 1
-    band = np.floor_divide(diagonal, step)
-    votes = np.unique(np.stack([np.tile(item, 2), np.concatenate([band, band - 1]), np.tile(at, 2)], axis=1), axis=0)
+    votes = banded_runs(item, diagonal, at, index.edits[item] + 1)
     bands, counts = np.unique(votes[:, :2], axis=0, return_counts=True)
     found: dict[int, tuple[int, int]] = {}
     for (k, b), shared in zip(bands.tolist(), counts.tolist()):
@@ -108,6 +164,8 @@ def find_items(data: bytes, index: ItemIndex) -> list[tuple[int, int, int]]:
         needed = 0 if text in region else alignment_edits(text, region, edits)
         if needed <= edits and (k not in found or needed < found[k][1]):
             found[k] = (begin, needed)
+    rest = ~np.isin(item, list(found))
+    found |= find_stretches(data, index, item[rest], diagonal[rest], at[rest])
     return [(index.ids[k], at, edits) for k, (at, edits) in sorted(found.items())]
 
 
@@ -115,7 +173,8 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> Dat
     """``docs`` with ``leaks``: an array of (item_id, position, edits), empty for clean texts.
 
     ``benchmark``: (item_id, text).  ``position`` is where, in the lower-case text with single blanks,
-    the region with the item begins.  An item found several times in a text is listed once.  Null
+    the region with the item begins.  A text that has only a stretch of an item gets the position and edits
+    of that stretch.  An item found several times in a text is listed once.  Null
     and empty texts and items match nothing, nor do items under 40 bytes.  Repeated rows get equal
     answers; an empty benchmark marks nothing.  Other columns pass through.
     """

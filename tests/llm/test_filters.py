@@ -72,6 +72,33 @@ def test_leaks_are_found_with_edits(spark):
     assert len(none) == 7 and not any(r["leaks"] for r in none)
 
 
+def test_parts_of_long_items_are_leaks():
+    rng = random.Random(3)
+    words = ["".join(rng.choice("abcdefghijklmnoprstuvw") for _ in range(6)) for _ in range(34)]
+    item = " ".join(words)      # 237 bytes
+    index = decontamination.index_items([(4, item), (5, prose("de", 60, 1))])
+    replaced = " ".join("xyzxyz" if i in (8, 17, 26) else w for i, w in enumerate(words))
+    texts = {"first half": item[:118], "second half": item[118:], "replaced words": replaced, "short part": item[60:130], "one run": (item[60:73] + "-") * 40,
+             "many words": " ".join("xyzxyz" if i % 5 == 0 else w for i, w in enumerate(words))}
+    found = {name: [(i, edits) for i, _, edits in decontamination.find_items(f"so {prose('fr', 30, 2)} {t} end".encode(), index)]
+             for name, t in texts.items()}
+    assert found == {"first half": [(4, 0)], "second half": [(4, 0)], "replaced words": [(4, 6)], "short part": [], "one run": [],
+                     "many words": []}
+
+
+def test_stretches_agree_with_all_cells():
+    rng = random.Random(6)
+    for _ in range(5):
+        item = bytes(rng.choice(b"abcdefgh") for _ in range(130))
+        text = bytearray(item[10:125])
+        for _ in range(rng.randrange(9)):
+            at = rng.randrange(len(text))
+            text[at:at + rng.randrange(2)] = bytes(rng.choice(b"abcd") for _ in range(rng.randrange(2)))
+        got = decontamination.stretch_edits(item, 0, 30, bytes(text), -24, 28)
+        want = [edit_distance_within(item[s:s + decontamination.STRETCH], bytes(text)) for s in range(31)]
+        assert [min(x, 7) for x in got] == [min(x, 7) for x in want]
+
+
 def edit_distance_within(item: bytes, text: bytes) -> int:
     """Edits between the item and the nearest stretch of the text, cell by cell."""
     row = [0] * (len(text) + 1)
