@@ -28,7 +28,7 @@ Q = 12
 EDIT_RATE = 0.05
 #: Bytes of an item that are enough by themselves, and the edits allowed there: a word of six letters.
 STRETCH, STRETCH_EDITS = 100, 6
-#: Shorter items would be found by chance.
+#: Shorter items would be found by chance; they count only where they are a whole line or text.
 MIN_BYTES = 40
 #: Text of the benchmark items that tasks hold at a time; more items are searched in further passes.
 BLOCK_BYTES = 16 << 20
@@ -169,13 +169,34 @@ def find_items(data: bytes, index: ItemIndex) -> list[tuple[int, int, int]]:
     return [(index.ids[k], at, edits) for k, (at, edits) in sorted(found.items())]
 
 
+def short_items(items: list[tuple[int, str]]) -> dict[bytes, list[int]]:
+    """The ids of the items that are too short for the index, by their normalised text."""
+    found: dict[bytes, list[int]] = {}
+    for i, text in items:
+        if 0 < len(t := normalized(text)) < MIN_BYTES:
+            found.setdefault(t, []).append(i)
+    return found
+
+
+def find_lines(text: str | None, data: bytes, short: dict[bytes, list[int]]) -> list[tuple[int, int, int]]:
+    """(item id, byte position, 0) of each short item that is a whole line of a text or all of it; ``data``: normalised."""
+    found, at = {i: 0 for i in short.get(data, ())}, 0
+    for line in (text or "").splitlines():
+        if t := normalized(line):
+            for i in short.get(t, ()):
+                found.setdefault(i, at)
+            at += len(t) + 1
+    return [(i, at, 0) for i, at in sorted(found.items())]
+
+
 def mark_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with ``leaks``: an array of (item_id, position, edits), empty for clean texts.
 
     ``benchmark``: (item_id, text).  ``position`` is where, in the lower-case text with single blanks,
     the region with the item begins.  A text that has only a stretch of an item gets the position and edits
     of that stretch.  An item found several times in a text is listed once.  Null
-    and empty texts and items match nothing, nor do items under 40 bytes.  Repeated rows get equal
+    and empty texts and items match nothing.  Items under 40 bytes match, without edits, where they are a
+    whole line or text.  Repeated rows get equal
     answers; an empty benchmark marks nothing.  Other columns pass through.
     """
     items = benchmark.select("item_id", F.col("text").alias("text")).where("text is not null").distinct()
@@ -186,14 +207,18 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> Dat
     marked = docs.withColumn("leaks", F.expr(f"cast(array() as {kind})"))
     for k in range(blocks):
         block = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == k).collect()
-        index = index_items(sorted((r["item_id"], r["text"]) for r in block if r["item_id"] is not None))
-
-        def search(column: pa.Array, index: ItemIndex = index) -> list[pa.Array]:
-            leaks = [[dict(zip(("item_id", "position", "edits"), x)) for x in find_items(normalized(t), index)]
-                     for t in column.to_pylist()]
+        block = sorted((r["item_id"], r["text"]) for r in block if r["item_id"] is not None)
+        index, short = index_items(block), short_items(block)
+
+        def search(column: pa.Array, index: ItemIndex = index, short: dict[bytes, list[int]] = short) -> list[pa.Array]:
+            leaks = []
+            for t in column.to_pylist():
+                data = normalized(t)
+                found = find_items(data, index) + (find_lines(t, data, short) if short else [])
+                leaks.append([dict(zip(("item_id", "position", "edits"), x)) for x in found])
             return [pa.array(leaks, arrow)]
 
-        if index.ids:
+        if index.ids or short:
             marked = (with_text_columns(marked, text, {"found": kind}, search)
                       .withColumn("leaks", F.concat("leaks", "found")).drop("found")) if blocks > 1 else \
                 with_text_columns(docs, text, {"leaks": kind}, search)

@@ -72,6 +72,14 @@ def test_leaks_are_found_with_edits(spark):
     assert len(none) == 7 and not any(r["leaks"] for r in none)
 
 
+def test_short_items_are_whole_lines(spark):
+    texts = ["Intro line\n  What is  7 x 8?\nmore", "what is 7 x 8?", "they ask what is 7 x 8? often", "What is\n7 x 8?", None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "What is 7 x 8?"), (2, " ")], "item_id long, text string")
+    found = {r["doc_id"]: [tuple(x) for x in r["leaks"]] for r in decontamination.mark_leaks(docs, benchmark).collect()}
+    assert found == {0: [(1, 11, 0)], 1: [(1, 0, 0)], 2: [], 3: [(1, 0, 0)], 4: [], 5: []}
+
+
 def test_parts_of_long_items_are_leaks():
     rng = random.Random(3)
     words = ["".join(rng.choice("abcdefghijklmnoprstuvw") for _ in range(6)) for _ in range(34)]
