@@ -61,7 +61,7 @@ def test_components_match_all_pairs(spark):
 def test_every_linked_pair_shares_a_key():
     texts = made_up_texts(2)
     sets = [plain_set(t) for t in texts]
-    counts = np.random.default_rng(0).integers(0, 50, join.COUNTERS)    # any order will do
+    counts = np.random.default_rng(0).integers(0, 50, join.COUNTERS).astype(np.uint16)    # any order will do
     _, row, runs = next(join.shingles(pa.array(texts)))
     size, node = join.nodes_of(row, runs, len(texts))
     assert size.tolist() == [len(s) for s in sets]
@@ -82,3 +82,17 @@ def test_missing_and_repeated_keys(spark):
     docs = spark.createDataFrame([(None, text), (7, text), (7, text + " q"), (None, "only here"), (3, None)], "doc_id long, text string")
     rows = {(r[0], r[1], r[2]) for r in join.similar_texts(docs).collect()}
     assert rows == {(None, 12, 7), (7, 12, 7), (7, 13, 7), (None, 1, None), (3, 0, 3)}
+
+
+def test_sketches_are_no_further_apart_than_sets():
+    texts = made_up_texts(3)
+    sets = [plain_set(t) for t in texts]
+    _, row, runs = next(join.shingles(pa.array(texts)))
+    size = np.bincount(row, minlength=len(texts))
+    sketches = join.bit_sketches(row, runs, size).to_pylist()
+    rows = [(i, i, int(n), s) for i, (n, s) in enumerate(zip(size, sketches))]
+    near = set(join.near_pairs(rows, rows, 80))
+    wanted = {(i, j) for i in range(len(texts)) for j in range(len(texts)) if i != j and linked(sets[i], sets[j])}
+    assert wanted <= near
+    alike = [(i, j) for i, j in near if sets[i] and sets[j] and 0.8 <= len(sets[i]) / len(sets[j]) <= 1.25]
+    assert len(alike) < 20 * len(wanted)
