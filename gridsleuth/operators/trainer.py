@@ -175,7 +175,8 @@ def fit(train: DataFrame, kernel, params: dict, extra: dict | None, *, key: str,
         cfg: AdamConfig, seed: int = 42, local_epochs: int = 1, batch_size: int = 32,
         n_shards: int | None = None, validation: DataFrame | None = None, patience: int | None = None,
         shard_rows: int = SHARD_ROWS):
-    """Train for up to ``rounds`` rounds; keep the state with the lowest validation loss.
+    """Train for up to ``rounds`` rounds; keep the state with the lowest validation loss, or training
+    loss if there are no validation rows.
 
     Returns (best state, history rows ``(epoch, train_loss, val_loss)``)."""
     if not n_shards:
@@ -191,6 +192,8 @@ def fit(train: DataFrame, kernel, params: dict, extra: dict | None, *, key: str,
         # Training loss: row-weighted mean over the training split during the round's last
         # local epoch (the usual epoch loss); validation loss: the averaged model on the val split.
         vl = evaluate(val, kernel, state, key) if val is not None else tr
+        if math.isnan(vl):      # no validation rows: the training loss decides
+            val, vl = None, tr
         history.append((r + 1, tr, vl))
         if vl < best_val:
             best, best_val, since = state, vl, 0
