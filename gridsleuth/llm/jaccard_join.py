@@ -97,8 +97,9 @@ def distances(one: np.ndarray, others: np.ndarray) -> np.ndarray:
     return np.bitwise_count(others ^ one).sum(axis=1, dtype=np.int64)
 
 
-def near_pairs(first: list[tuple], second: list[tuple], percent: int) -> list[tuple[int, int]]:
-    """Pairs of texts (node, root, size, sketch) with different roots whose sketches are no further apart than linked ones."""
+def near_pairs(first: list[tuple], second: list[tuple], percent: int, most: int | None = None) -> list[tuple[int, int]]:
+    """Pairs of texts (node, root, size, sketch) with different roots whose sketches are no further apart than linked ones;
+    if ``most`` is given, only with so many of the nearest texts of each length of sketch."""
     found, lengths = [], {}
     for text in second:
         lengths.setdefault(len(text[3]), []).append(text)
@@ -108,7 +109,10 @@ def near_pairs(first: list[tuple], second: list[tuple], percent: int) -> list[tu
         for node, root, size, sketch in first:
             bound = (100 - percent) * (sizes + size) // (100 + percent)
             apart = distances(np.frombuffer(sketch, np.uint64), sketches)
-            found += [(node, n) for n in nodes[(apart <= bound) & (roots != root)].tolist()]
+            near = np.flatnonzero((apart <= bound) & (roots != root))
+            if most and len(near) > most:
+                near = near[np.argsort(apart[near], kind="stable")[:most]]
+            found += [(node, n) for n in nodes[near].tolist()]
     return found
 
 
@@ -176,8 +180,9 @@ def _near(pairs: DataFrame, known: DataFrame, percent: int) -> DataFrame:
             .mapInArrow(run, "a long, b long"))
 
 
-def _near_rest(left: DataFrame, known: DataFrame, percent: int) -> DataFrame:
-    """Near pairs in the buckets ``left`` (band, node, root, main) of texts whose root is not ``main`` with all others.
+def _near_rest(left: DataFrame, known: DataFrame, percent: int, most: int | None) -> DataFrame:
+    """Near pairs in the buckets ``left`` (band, node, root, main) of texts whose root is not ``main`` with all others,
+    or with the nearest ``most`` of each block.
 
     Both sides are cut into blocks, and every two blocks meet in a task.
     """
@@ -193,7 +198,7 @@ def _near_rest(left: DataFrame, known: DataFrame, percent: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def meet() -> pa.RecordBatch:
-            found = [(min(p), max(p)) for p in near_pairs(*sides, percent)] if all(sides) else []
+            found = [(min(p), max(p)) for p in near_pairs(*sides, percent, most)] if all(sides) else []
             return pa.RecordBatch.from_arrays([pa.array([p[k] for p in found], pa.int64()) for k in (0, 1)], ["a", "b"])
 
         last, sides = None, ([], [])
@@ -284,16 +289,21 @@ def similar_texts(docs: DataFrame, text: str = "text", key: str = "doc_id", perc
                .where(F.col("k") <= CENTRES).select("band", "centre"))
     tried = (met.join(centres, "band").where("node != centre")
              .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct())
+    sizes = lambda n: known.select(F.col("node").alias(n), F.col("size").alias(f"size_{n}"))
+    tried = (tried.join(sizes("a"), "a").join(sizes("b"), "b")
+             .where(F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent).select("a", "b"))
     links = staged(_exact(_near(tried, known, percent), hashed, known, percent), "links")
     roots = connected_components(links)
-    root = roots.select(F.col("node").alias("linked"), "root")
-    main = buckets.join(root, F.col("least") == F.col("linked"), "left").select("band", F.coalesce("root", "least").alias("main"))
-    left = (met.where(F.col("n") > CENTRES + 1).join(root, F.col("node") == F.col("linked"), "left")
-            .select("band", "node", F.coalesce("root", "node").alias("root")).join(main, "band"))
-    # then those outside the component with all others
-    more = staged(_exact(_near_rest(left, known, percent), hashed, known, percent), "more-links")
-    if not more.isEmpty():
-        roots = connected_components(links.union(more))
+    # then those outside the component with the nearest others, and what is still outside with all
+    for most in (CENTRES, None):
+        root = roots.select(F.col("node").alias("linked"), "root")
+        main = buckets.join(root, F.col("least") == F.col("linked"), "left").select("band", F.coalesce("root", "least").alias("main"))
+        left = (met.where(F.col("n") > CENTRES + 1).join(root, F.col("node") == F.col("linked"), "left")
+                .select("band", "node", F.coalesce("root", "node").alias("root")).join(main, "band"))
+        more = staged(_exact(_near_rest(left, known, percent, most), hashed, known, percent), f"more-links-{most or 'all'}")
+        if not more.isEmpty():
+            links = links.union(more)
+            roots = connected_components(links)
 
     alone = F.when(F.col("n_shingles") > 0, F.col("node"))
     placed = (sets.select("key", "n_shingles", alone.alias("node")).join(roots.withColumnRenamed("node", "linked"), F.col("node") == F.col("linked"), "left")
