@@ -56,9 +56,10 @@ def style(column: pa.Array) -> np.ndarray:
             continue
         first = words.bounds[some]
         edge = words.start[first]
-        size = np.maximum(words.end[words.bounds[some + 1] - 1] - edge, 1)
+        last = words.end[words.bounds[some + 1] - 1]
+        spans = np.stack([edge, last], axis=1).ravel()      # from the first word of each text to its last
         for k, kind in enumerate(KINDS):
-            here[some, k] = np.add.reduceat(kind[words.data], edge) / size
+            here[some, k] = np.add.reduceat(np.append(kind[words.data], np.float32(0)), spans)[::2] / (last - edge)
         length = (words.end - words.start).astype(np.float32)
         here[some, -6] = np.log1p(counts[some])
         here[some, -5] = np.add.reduceat(length, first) / counts[some]
