@@ -29,6 +29,10 @@ TRAIN_TEXTS = 2000
 #: A text is ambiguous if its two nearest languages' scores differ by less than this.
 AMBIGUOUS = 0.02
 SHARPNESS = 8.0
+#: Counts of features are added as whole multiples of 1 / COUNT_UNIT, so that their order changes nothing.
+COUNT_UNIT = 1 << 32
+#: Tasks whose counts one task adds up.
+ADDED_AT_ONCE = 32
 _LETTER = regex.compile(r"\p{L}")
 
 
@@ -93,8 +97,8 @@ def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", train
                   seed: int = 0) -> Codebook:
     """Fit codewords and bit classifiers on about ``train_texts`` texts of every language.
 
-    Rows without text or language teach nothing.  What comes to the driver is one count per
-    feature for each language and sampling task, whatever the size of the corpus.
+    Rows without text or language teach nothing.  Every task counts the features of its own rows; tasks
+    add up the counts of others until one array is left for the driver, whatever the size of the corpus.
     """
     rows = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang is not null and text is not null")
     found = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
@@ -108,8 +112,9 @@ def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", train
     sample = rows.where(drawn < chance[F.col("lang")])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((len(languages), FEATURES))
+        total, seen = np.zeros((len(languages), FEATURES)), 0
         for batch in batches:
+            seen += len(batch)
             at = np.array([languages.index(x) for x in batch.column(0).to_pylist()])
             for k in np.unique(at):
                 for grams, first, n in _text_slices(batch.column(1).filter(pa.array(at == k))):
@@ -119,10 +124,29 @@ def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", train
                     np.add.at(weight, first[some], 1 / n[some])
                     np.add.at(weight, (first + n)[some], -1 / n[some])
                     total[k] += np.bincount(grams, weights=np.cumsum(weight)[:-1], minlength=FEATURES)
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["counts"])
+        if seen:
+            yield as_batch(np.rint(total * COUNT_UNIT).astype(np.int64))
 
-    parts = sample.coalesce(8).mapInArrow(count, "counts binary").collect()
-    total = sum(np.frombuffer(r["counts"]).reshape(len(languages), FEATURES) for r in parts)
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            for part in batch.column(0):
+                part = np.frombuffer(part.as_py(), np.int64)
+                total = part if total is None else total + part
+        if total is not None:
+            yield as_batch(total)
+
+    def as_batch(total: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["counts"])
+
+    counted = sample.mapInArrow(count, "counts binary")
+    tasks = counted.rdd.getNumPartitions()
+    while tasks > 1:
+        tasks = -(-tasks // ADDED_AT_ONCE)
+        counted = counted.repartition(tasks).mapInArrow(add, "counts binary")
+    parts = counted.collect()
+    total = np.frombuffer(parts[0]["counts"], np.int64) if parts else np.zeros(len(languages) * FEATURES, np.int64)
+    total = total.reshape(len(languages), FEATURES) / COUNT_UNIT
     share = (total + 1e-4) / (total + 1e-4).sum(axis=1, keepdims=True)
     sides = [np.stack([share[codes[:, b] == s].mean(axis=0) for b in range(codes.shape[1])], axis=1) for s in (1, -1)]
     weights = np.log(sides[0] / sides[1])
