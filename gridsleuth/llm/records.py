@@ -31,6 +31,7 @@ from gridsleuth.session import new_run_dir
 
 END_ID = 2
 SHARD_CHARS = 24 << 20      # of text in one shard; readers hold one shard in memory
+BOUND_CHARS = 24            # of a text that place rows of equal keys in shards
 CACHED_PIECES = 450_000     # encoded pieces of text that a worker keeps, twice
 ENCODED_AT_ONCE = 256
 NO_ID = -(1 << 63)          # stands for a null document id
@@ -206,7 +207,9 @@ def write_records(docs: DataFrame, folder: str, tokenizer_path: str, text: str =
                 framed = [frame(struct.pack("<q", k) + enc.encode(t) + end) for k, t in zip(keys[i:], texts)]
                 yield pa.RecordBatch.from_arrays([pa.array(framed, pa.binary())], ["record"])
 
-    ordered = rows.repartitionByRange(shards, "key", "text").sortWithinPartitions("key", "text")
+    # rows that repeat a key spread by how their texts begin: bounds of ranges pass through the driver, whole texts must not
+    ordered = (rows.repartitionByRange(shards, F.col("key"), F.substring("text", 1, BOUND_CHARS))
+               .sortWithinPartitions("key", "text"))
     (ordered.mapInArrow(encode, "record binary").select(F.col("record").cast("string").alias("value"))
      .write.option("compression", "none").text(f"{folder}/shards"))
     width = encoder(tokenizer_path).dtype.itemsize
