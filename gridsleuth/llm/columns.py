@@ -9,6 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def unused_name(docs: DataFrame, name: str) -> str:
+    """``name``, with as many ``_`` before it as it takes to be none of the columns of ``docs``."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
+
+
 def with_text_columns(docs: DataFrame, text: str, added: dict[str, str],
                       compute: Callable[[pa.Array], list[pa.Array]]) -> DataFrame:
     """``docs`` with the ``added`` columns (name: type), which ``compute`` makes from a batch of texts.

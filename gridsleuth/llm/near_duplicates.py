@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridsleuth.llm.columns import unused_name
 from gridsleuth.llm.components import connected_components
 from gridsleuth.llm.words import grams, mix, split_words, whole_grams
 from gridsleuth.session import cut_lineage, new_run_dir
@@ -211,15 +212,16 @@ def duplicate_classes(docs: DataFrame, text: str = "text", key: str = "doc_id",
 def keep_one(docs: DataFrame, text: str = "text", key: str = "doc_id", similarity: float = SIMILARITY) -> DataFrame:
     """``docs`` with one row of each class of near-duplicates: one with the least key.
 
-    Texts of rows without a key are told apart like all others.
+    Texts of rows without a key are told apart like all others.  Other columns may have any names.
     """
+    node, kept_key, kept_node = (unused_name(docs, n) for n in ("_node", "_kept_key", "_kept_node"))
     classes = duplicate_classes(docs, text, key, similarity)
     kept = (classes.groupBy("root").agg(F.min(F.struct(F.col(key).isNull().alias("no_key"), F.col(key).alias("key"),
                                                            F.col("node").alias("node"))).alias("kept"))
-            .select("kept.key", "kept.node"))
-    named = docs.withColumn("_node", F.xxhash64(F.coalesce(F.col(text), F.lit(""))))
-    return (named.join(kept, F.col(key).eqNullSafe(F.col("key")) & (F.col("_node") == F.col("node")), "left_semi")
-            .dropDuplicates([key, "_node"]).drop("_node"))
+            .select(F.col("kept.key").alias(kept_key), F.col("kept.node").alias(kept_node)))
+    named = docs.withColumn(node, F.xxhash64(F.coalesce(F.col(text), F.lit(""))))
+    return (named.join(kept, F.col(key).eqNullSafe(F.col(kept_key)) & (F.col(node) == F.col(kept_node)), "left_semi")
+            .dropDuplicates([key, node]).drop(node))
 
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:

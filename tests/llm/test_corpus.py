@@ -144,6 +144,12 @@ def test_rows_without_a_key_are_told_apart(spark):
     assert sorted(r["text"] for r in near_duplicates.keep_one(docs).collect()) == sorted([first + " more", second])
 
 
+def test_columns_of_any_name_pass_with_the_kept_row(spark):
+    text = " ".join(prose(60, 30))
+    docs = spark.createDataFrame([(1, text, "a", 5, 6), (2, text + " more", "b", 7, 8)], "doc_id long, text string, key string, node int, _node int")
+    assert [tuple(r) for r in near_duplicates.keep_one(docs).collect()] == [(1, text, "a", 5, 6)]
+
+
 def test_signatures_estimate_probability_jaccard():
     rng = np.random.default_rng(6)
     elements = rng.integers(0, 1 << 62, 400).astype(np.uint64)
