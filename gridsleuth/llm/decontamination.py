@@ -3,11 +3,11 @@
 A text region within ``e`` edits of an item of ``n`` bytes shares at least ``n - q + 1 - q * e`` of the
 item's runs of ``q`` bytes with it, all on at most ``e + 1`` neighbouring diagonals.  So the shared runs
 are counted in overlapping bands of diagonals, only bands that reach the bound are kept, and a banded
-alignment decides.  Texts and items are compared in lower case with single blanks.
+alignment of neighbouring ones decides.  Texts and items are compared in lower case with single blanks.
 
 Long items also count when a text has only a part of them, or the whole with more edits: any stretch of
 STRETCH bytes within STRETCH_EDITS edits will do.  The same lemma holds for each stretch, so those with
-enough shared runs are found by one pass over the runs in order.
+enough shared runs are found by one pass over the runs in order; runs that the item repeats don't count there.
 
 Each task holds the index of one bounded block of benchmark items; no text leaves its task.
 """
@@ -21,15 +21,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridsleuth.llm.columns import with_text_columns
+from gridsleuth.llm.columns import unused_name, with_text_columns
 
 Q = 12
 #: Edits allowed for each byte of an item.
 EDIT_RATE = 0.05
 #: Bytes of an item that are enough by themselves, and the edits allowed there: a word of six letters.
 STRETCH, STRETCH_EDITS = 100, 6
-#: Shorter items would be found by chance; they count only where they are a whole line or text.
-MIN_BYTES = 40
+#: Candidate spans this close are aligned together, up to so many bytes at a time.
+REGION_GAP, REGION_BYTES = 4096, 1 << 20
 #: Text of the benchmark items that tasks hold at a time; more items are searched in further passes.
 BLOCK_BYTES = 16 << 20
 _PRESENT_BITS = 22
@@ -39,9 +39,11 @@ class ItemIndex(NamedTuple):
     ids: list[int]
     texts: list[bytes]
     edits: np.ndarray
-    grams: np.ndarray      # sorted hashes of all runs of all items
+    needed: np.ndarray     # runs that a band must share with the item; under 1 if any shared run will do
+    grams: np.ndarray      # sorted hashes of the indexed runs of all items
     item: np.ndarray       # the item of each
     at: np.ndarray         # its position there
+    once: np.ndarray       # whether it stands there only once
     present: np.ndarray    # whether any run's hash begins with these bits
 
 
@@ -60,31 +62,48 @@ def byte_runs(data: bytes) -> np.ndarray:
 
 
 def index_items(items: list[tuple[int, str]]) -> ItemIndex:
-    kept = [(i, t) for i, t in ((i, normalized(t)) for i, t in items) if len(t) >= MIN_BYTES]
-    runs = [byte_runs(t) for _, t in kept]
-    grams = np.concatenate(runs) if runs else np.zeros(0, np.uint64)
+    """Index the runs that stand once in their item.
+
+    Repeated runs, as in a line of dashes, would meet every position of a like text.  The bound on shared
+    runs falls by their number instead.  An item with hardly any other runs has each distinct one indexed.
+    """
+    kept = [(i, t) for i, t in ((i, normalized(t)) for i, t in items) if len(t) >= Q]
+    edits = np.array([min(int(len(t) * EDIT_RATE), (len(t) - Q) // Q) for _, t in kept], dtype=np.int64)
+    needed, grams, at, once = np.zeros(len(kept), np.int64), [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, bool)]
+    for k, (_, t) in enumerate(kept):
+        runs, first, n = np.unique(byte_runs(t), return_index=True, return_counts=True)
+        needed[k] = (n == 1).sum() - Q * edits[k]
+        indexed = (n == 1) | (needed[k] < 1)
+        grams.append(runs[indexed])
+        at.append(first[indexed])
+        once.append(n[indexed] == 1)
+    item = np.repeat(np.arange(len(kept)), [len(g) for g in grams[1:]])
+    grams = np.concatenate(grams)
     order = np.argsort(grams, kind="stable")
     present = np.zeros(1 << _PRESENT_BITS, bool)
     present[grams >> np.uint64(64 - _PRESENT_BITS)] = True
-    return ItemIndex([i for i, _ in kept], [t for _, t in kept],
-                     np.array([int(len(t) * EDIT_RATE) for _, t in kept], dtype=np.int64), grams[order],
-                     np.repeat(np.arange(len(runs)), [len(r) for r in runs])[order],
-                     np.concatenate([np.arange(len(r)) for r in runs] or [np.zeros(0, int)])[order], present)
+    return ItemIndex([i for i, _ in kept], [t for _, t in kept], edits, needed, grams[order], item[order],
+                     np.concatenate(at)[order], np.concatenate(once)[order], present)
 
 
-def alignment_edits(item: bytes, region: bytes, most: int) -> int:
-    """Edits between the item and the best stretch of the region, ``most + 1`` if more; bands of the region's slack."""
+def best_alignment(item: bytes, region: bytes, most: int) -> tuple[int, int]:
+    """(edits, begin) of the stretch of the region that is nearest to the item; ``most + 1`` edits if there are more.
+
+    ``begin`` may be off by the number of edits.
+    """
     a, b = np.frombuffer(item, np.uint8), np.frombuffer(region, np.uint8)
     width = max(len(b) - len(a), 0) + 2 * most + 1
     padded = np.concatenate([np.zeros(most, np.int16) - 1, b.astype(np.int16), np.zeros(width + most, np.int16) - 1])
-    steps = np.arange(width)
-    row = np.zeros(width, np.int64)     # a stretch may begin anywhere in the band
+    steps = np.arange(width, dtype=np.int32)
+    row = np.zeros(width, np.int32)     # a stretch may begin anywhere in the band
     for i, c in enumerate(a):
-        row = np.minimum(row + (padded[i:i + width] != c), np.append(row[1:], most + 1) + 1)
-        row = np.minimum.accumulate(row - steps) + steps
+        changed = row + (padded[i:i + width] != c)
+        np.minimum(changed[:-1], row[1:] + 1, out=changed[:-1])
+        changed[-1] = min(changed[-1], most + 2)
+        row = np.minimum.accumulate(changed - steps) + steps
         if row.min() > most:
-            return most + 1
-    return int(min(row.min(), most + 1))
+            return most + 1, 0
+    return int(row.min()), max(0, int(row.argmin()) - most)
 
 
 def stretch_edits(item: bytes, first: int, last: int, data: bytes, diagonal: int, width: int) -> np.ndarray:
@@ -139,6 +158,17 @@ def find_stretches(data: bytes, index: ItemIndex, item: np.ndarray, diagonal: np
     return found
 
 
+def regions(begin: np.ndarray, end: np.ndarray) -> list[tuple[int, int]]:
+    """Neighbouring spans as one, so that a text full of candidates is aligned about once; ``begin`` ascends."""
+    merged: list[tuple[int, int]] = []
+    for a, b in zip(begin.tolist(), end.tolist()):
+        if merged and a <= merged[-1][1] + REGION_GAP and b - merged[-1][0] <= REGION_BYTES:
+            merged[-1] = (merged[-1][0], max(b, merged[-1][1]))
+        else:
+            merged.append((a, b))
+    return merged
+
+
 def find_items(data: bytes, index: ItemIndex) -> list[tuple[int, int, int]]:
     """(item id, byte position, edits) of each benchmark item that stands in a normalised text, whole or in part."""
     runs = byte_runs(data)
@@ -150,30 +180,43 @@ def find_items(data: bytes, index: ItemIndex) -> list[tuple[int, int, int]]:
     if not n.any():
         return []
     entry = np.repeat(low - np.append(0, np.cumsum(n)[:-1]), n) + np.arange(n.sum())
-    item, at = index.item[entry], index.at[entry]
-    diagonal = np.repeat(near, n) - at
-    votes = banded_runs(item, diagonal, at, index.edits[item] + 1)
-    bands, counts = np.unique(votes[:, :2], axis=0, return_counts=True)
+    item, at, place = index.item[entry], index.at[entry], np.repeat(near, n)
+    size = np.array([len(t) for t in index.texts])
+
+    # (item, begin, end) of the spans that may hold an item
+    counted = index.needed[item] > 0
+    votes = banded_runs(item[counted], (place - at)[counted], at[counted], index.edits[item[counted]] + 1)
+    bands, shared = np.unique(votes[:, :2], axis=0, return_counts=True)
+    k, band = bands[shared >= index.needed[bands[:, 0]]].T
+    step = index.edits[k] + 1
+    spans = [np.stack([k, band * step, (band + 2) * step + size[k] + index.edits[k]], axis=1)]
+    k, reach = item[~counted], (size + index.edits)[item[~counted]]
+    spans.append(np.stack([k, place[~counted] - reach, place[~counted] + reach], axis=1))
+    spans = np.concatenate(spans)
+    spans = spans[np.lexsort((spans[:, 1], spans[:, 0]))]
+
     found: dict[int, tuple[int, int]] = {}
-    for (k, b), shared in zip(bands.tolist(), counts.tolist()):
+    cuts = np.flatnonzero(np.append(True, spans[1:, 0] != spans[:-1, 0])) if len(spans) else []
+    for first, last in zip(cuts, [*cuts[1:], len(spans)]):
+        k = int(spans[first, 0])
         text, edits = index.texts[k], int(index.edits[k])
-        if shared < len(text) - Q + 1 - Q * edits:
+        if (whole := data.find(text)) >= 0:
+            found[k] = (whole, 0)
             continue
-        begin = max(0, b * (edits + 1))
-        region = data[begin:(b + 2) * (edits + 1) + len(text) + edits]
-        needed = 0 if text in region else alignment_edits(text, region, edits)
-        if needed <= edits and (k not in found or needed < found[k][1]):
-            found[k] = (begin, needed)
-    rest = ~np.isin(item, list(found))
-    found |= find_stretches(data, index, item[rest], diagonal[rest], at[rest])
+        for begin, end in regions(np.maximum(spans[first:last, 1], 0), spans[first:last, 2]) if edits else ():
+            needed, offset = best_alignment(text, data[begin:end], edits)
+            if needed <= edits and (k not in found or needed < found[k][1]):
+                found[k] = (begin + offset, needed)
+    rest = index.once[entry] & ~np.isin(item, list(found)) & (size[item] >= STRETCH)
+    found |= find_stretches(data, index, item[rest], (place - at)[rest], at[rest])
     return [(index.ids[k], at, edits) for k, (at, edits) in sorted(found.items())]
 
 
 def short_items(items: list[tuple[int, str]]) -> dict[bytes, list[int]]:
-    """The ids of the items that are too short for the index, by their normalised text."""
+    """The ids of the items without a run of Q bytes, by their normalised text: "yes" would be found by chance."""
     found: dict[bytes, list[int]] = {}
     for i, text in items:
-        if 0 < len(t := normalized(text)) < MIN_BYTES:
+        if 0 < len(t := normalized(text)) < Q:
             found.setdefault(t, []).append(i)
     return found
 
@@ -195,8 +238,8 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> Dat
     ``benchmark``: (item_id, text).  ``position`` is where, in the lower-case text with single blanks,
     the region with the item begins.  A text that has only a stretch of an item gets the position and edits
     of that stretch.  An item found several times in a text is listed once.  Null
-    and empty texts and items match nothing.  Items under 40 bytes match, without edits, where they are a
-    whole line or text.  Repeated rows get equal
+    and empty texts and items match nothing.  Items under 12 bytes match, without edits, where they are a
+    whole line or text; from 24 bytes on an edit is allowed.  Repeated rows get equal
     answers; an empty benchmark marks nothing.  Other columns pass through.
     """
     items = benchmark.select("item_id", F.col("text").alias("text")).where("text is not null").distinct()
@@ -204,7 +247,7 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> Dat
     blocks = -(-size // BLOCK_BYTES) or 1
     kind = "array<struct<item_id: long, position: long, edits: int>>"
     arrow = pa.list_(pa.struct([("item_id", pa.int64()), ("position", pa.int64()), ("edits", pa.int32())]))
-    marked = docs.withColumn("leaks", F.expr(f"cast(array() as {kind})"))
+    marked, more = docs.withColumn("leaks", F.expr(f"cast(array() as {kind})")), unused_name(docs, "more_leaks")
     for k in range(blocks):
         block = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == k).collect()
         block = sorted((r["item_id"], r["text"]) for r in block if r["item_id"] is not None)
@@ -219,8 +262,8 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> Dat
             return [pa.array(leaks, arrow)]
 
         if index.ids or short:
-            marked = (with_text_columns(marked, text, {"found": kind}, search)
-                      .withColumn("leaks", F.concat("leaks", "found")).drop("found")) if blocks > 1 else \
+            marked = (with_text_columns(marked, text, {more: kind}, search)
+                      .withColumn("leaks", F.concat("leaks", more)).drop(more)) if blocks > 1 else \
                 with_text_columns(docs, text, {"leaks": kind}, search)
     return marked
 

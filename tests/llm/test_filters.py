@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -72,10 +74,55 @@ def test_leaks_are_found_with_edits(spark):
     assert len(none) == 7 and not any(r["leaks"] for r in none)
 
 
-def test_short_items_are_whole_lines(spark):
-    texts = ["Intro line\n  What is  7 x 8?\nmore", "what is 7 x 8?", "they ask what is 7 x 8? often", "What is\n7 x 8?", None, ""]
+def test_short_questions_are_found_inside_sentences(spark):
+    texts = ["intro. They ask: what is  7 x 8? Often.", "what is 7 x 9?", "She wondered who wrot the iliad, and when", "Yes", "yes or no", None]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    benchmark = spark.createDataFrame([(1, "What is 7 x 8?"), (2, " ")], "item_id long, text string")
+    benchmark = spark.createDataFrame([(1, "What is 7 x 8?"), (2, " "), (3, "who wrote the Iliad, and when"), (4, "yes")], "item_id long, text string")
+    found = {r["doc_id"]: [(x["item_id"], x["edits"]) for x in r["leaks"]] for r in decontamination.mark_leaks(docs, benchmark).collect()}
+    assert found == {0: [(1, 0)], 1: [], 2: [(3, 1)], 3: [(4, 0)], 4: [], 5: []}
+
+
+def test_repeated_characters_take_no_time():
+    rule = "-" * 40
+    items = [(i, f"question {i} {rule} {prose('en', 12, i)}") for i in range(20)] + [(50, rule + "+"), (51, "| --- " * 30 + "| x y z")]
+    index = decontamination.index_items(items)
+    begun = time.process_time()
+    assert decontamination.find_items(b"-" * 100_000, index) == [(50, 0, 1)]
+    assert time.process_time() - begun < 1
+    table = "| --- " * 2000
+    found = decontamination.find_items(f"{table} {items[7][1].replace('question', 'questoin')} {table}| x y z".encode(), index)
+    assert {i for i, _, _ in found} == {7, 50, 51}
+
+
+def test_items_agree_with_all_cells():
+    rng = random.Random(8)
+    for trial in range(60):
+        letters = "ab " if trial % 2 else "abcdefghijkl "       # few letters: many repeated runs
+        item = "x" + "".join(rng.choice(letters) for _ in range(rng.randrange(14, 90))).replace("  ", " a") + "x"
+        text = list(item)
+        for _ in range(rng.randrange(6)):
+            at = rng.randrange(len(text))
+            text[at:at + rng.randrange(2)] = [rng.choice("abcd") for _ in range(rng.randrange(2))]
+        data = decontamination.normalized("qq " + "".join(text) + " rr " + "".join(rng.choice(letters) for _ in range(200)))
+        index = decontamination.index_items([(1, item)])
+        edits = edit_distance_within(index.texts[0], data)
+        found = decontamination.find_items(data, index)
+        assert [e for _, _, e in found] == ([edits] if edits <= index.edits[0] else [])
+
+
+def test_leaks_in_several_blocks_keep_all_columns(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 200)
+    items = [(i, prose("de", 20, i)) for i in range(12)]
+    docs = spark.createDataFrame([(i, t, "kept", "too") for i, t in items], "doc_id long, text string, found string, more_leaks string")
+    out = decontamination.mark_leaks(docs, spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted(out.columns) == sorted([*docs.columns, "leaks"])
+    assert all([x["item_id"] for x in r["leaks"]] == [r["doc_id"]] and (r["found"], r["more_leaks"]) == ("kept", "too") for r in out.collect())
+
+
+def test_shortest_items_are_whole_lines(spark):
+    texts = ["Intro line\n  What  is 7?\nmore", "what is 7?", "they ask what is 7? often", "What is\n7?", None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "What is 7?"), (2, " ")], "item_id long, text string")
     found = {r["doc_id"]: [tuple(x) for x in r["leaks"]] for r in decontamination.mark_leaks(docs, benchmark).collect()}
     assert found == {0: [(1, 11, 0)], 1: [(1, 0, 0)], 2: [], 3: [(1, 0, 0)], 4: [], 5: []}
 
@@ -127,7 +174,7 @@ def test_alignment_agrees_with_all_cells():
             text[at:at + rng.randrange(2)] = bytes(rng.choice(b"abcd") for _ in range(rng.randrange(2)))
         region = bytes(rng.choice(b"xyz") for _ in range(rng.randrange(4))) + bytes(text) + b"xyz"
         expected = edit_distance_within(item, region)
-        assert decontamination.alignment_edits(item, region, 4) == min(expected, 5)
+        assert decontamination.best_alignment(item, region, 4)[0] == min(expected, 5)
 
 
 def test_phrases_are_counted_where_they_stand(spark):
@@ -167,6 +214,13 @@ def test_quality_is_learned_from_positives_and_unlabelled_text(spark):
     assert quality.score_quality(docs.limit(0), model).count() == 0
 
 
+def test_quality_is_that_of_each_text_alone():
+    text = prose("en", 40, 1)
+    alone = quality.style(pa.array([text]))[0]
+    among = quality.style(pa.array([text, "\n" * 500 + "other", text, " " * 5000, None, text + " " * 90, text]))
+    assert all((among[i] == alone).all() for i in (0, 2, 5, 6))
+
+
 def test_quality_without_positives_is_undecided(spark):
     docs = spark.createDataFrame([(1, "text")], "doc_id long, text string")
     none = spark.createDataFrame([], "doc_id long, quality int")
