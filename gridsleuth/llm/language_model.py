@@ -1,11 +1,13 @@
-"""Scores of texts under a log-bilinear language model.
+"""Scores of texts under a log-bilinear language model with a two-level softmax.
 
-The model predicts each word from the two before it.  Its CLASSES most frequent words and the end of
-a text have vectors; all other words share one.  With a and b the vectors of the two words before,
-word w has probability exp((a + b) q_w + bias_w) / Z(a, b).  Training uses noise-contrastive estimation,
-which needs no Z.  For scoring, one matrix product of exponentials gives Z for all pairs of words, so
-every probability is normalised.  The words that share a vector divide its probability by their counts,
-with one count added to each and one kept for words never seen.
+The model predicts each word from the two before it: first the class of the word, then the word within
+its class.  Frequent words and the end of a text are classes of their own; all other words, never seen
+ones too, belong to the class of their ending.  Classes of both kinds grow in number with the vocabulary,
+so every counted word has a place.  With a and b the vectors of the two words before, class c has
+probability exp((a + b) q_c + bias_c) / Z(a, b).  Training uses noise-contrastive estimation, which
+needs no Z.  For scoring, one matrix product of exponentials gives Z for all pairs of contexts, so every
+probability is normalised.  Words of one ending divide the probability of their class by their counts, with
+one count added to each and one kept for words never seen.
 
 Counts cover all training texts.  The most frequent words' counts, a bounded number, go to every task;
 all other words are joined with theirs.  Training is data-parallel: tasks train on their own texts
@@ -16,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +26,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridsleuth.llm.langid import fold
-from gridsleuth.llm.words import split_words
+from gridsleuth.llm.words import mix, split_words
 from gridsleuth.session import new_run_dir
 
-CLASSES = 1000
+#: Words that are classes of their own, and classes of endings, for each square root of the distinct words.
+OWN, ENDINGS = 4, 1
+#: Words, and groups of endings, that differ as contexts.
+CONTEXT_WORDS, CONTEXT_ENDINGS = 600, 400
 WIDTH = 16
 ROUNDS = 3
-NOISE = 32
+NOISE = 256
 BATCH = 8192
+#: Classes whose exponentials are summed at a time.
+SUMMED = 4096
 #: Most words whose counts every task holds.
 FREQUENT = 1 << 17
 #: Trained weights that the driver averages at a time; more are averaged in tasks first.
@@ -39,35 +47,49 @@ AVERAGED = 64
 COUNTED = 2_000_000
 #: Stands for the end of a text among the hashes of words.
 END = np.uint64(0x2545F4914F6CDD1D)
-OTHER, STOP = 0, 1
+#: The class, and the context, of the end of a text.
+STOP = 0
 
 
-def tokens(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(first text, token bounds, token hashes) of some texts: words with A-Z folded, then one end each."""
+class Tokens(NamedTuple):
+    """Tokens of some consecutive texts: words with A-Z folded, then one end for each text."""
+
+    first: int
+    bounds: np.ndarray
+    hashes: np.ndarray
+    ending: np.ndarray      # the last two bytes of each word
+
+
+def tokens(column: pa.Array) -> Iterator[Tokens]:
+    """The tokens of a text column, some texts at a time."""
     for words in split_words(column, lower=True):
         n = len(words.bounds) - 1
         bounds = words.bounds + np.arange(n + 1)
-        hashes = np.full(bounds[-1], END)
-        hashes[np.arange(len(words.hashes)) + words.rows()] = words.hashes
-        yield words.first, bounds, hashes
+        hashes, ending = np.full(bounds[-1], END), np.zeros(bounds[-1], np.uint16)
+        at = np.arange(len(words.hashes)) + words.rows()
+        hashes[at] = words.hashes
+        before = np.where(words.end - words.start > 1, words.data[words.end - 2], 0).astype(np.uint16)
+        ending[at] = (before << np.uint16(8)) | words.data[words.end - 1]
+        yield Tokens(words.first, bounds, hashes, ending)
 
 
 def count_tokens(texts: DataFrame) -> DataFrame:
-    """(token, n): how often each token stands in ``texts`` (text)."""
-    def merge(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-        token = np.concatenate([p[0] for p in parts])
+    """(token, n, ending): how often each token stands in ``texts`` (text)."""
+    def merge(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+        token, n, ending = (np.concatenate(x) for x in zip(*parts))
         order = np.argsort(token)
-        token, n = token[order], np.concatenate([p[1] for p in parts])[order]
+        token = token[order]
         first = np.flatnonzero(np.append(True, token[1:] != token[:-1]))
-        return token[first], np.add.reduceat(n, first)
+        return token[first], np.add.reduceat(n[order], first), ending[order[first]]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, held = [], 0
         for batch in batches:
-            for _, _, hashes in tokens(batch.column(0)):
-                if not len(hashes):
+            for part in tokens(batch.column(0)):
+                if not len(part.hashes):
                     continue
-                parts.append(np.unique(hashes, return_counts=True))
+                token, at, n = np.unique(part.hashes, return_index=True, return_counts=True)
+                parts.append((token, n, part.ending[at]))
                 held += len(parts[-1][0])
                 if held > 2 * COUNTED:
                     parts = [merge(parts)]
@@ -78,24 +100,26 @@ def count_tokens(texts: DataFrame) -> DataFrame:
         if parts:
             yield as_batch(merge(parts))
 
-    def as_batch(counted: tuple[np.ndarray, np.ndarray]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(counted[0].view(np.int64)), pa.array(counted[1].astype(np.int64))],
-                                          ["token", "n"])
+    def as_batch(counted: tuple[np.ndarray, ...]) -> pa.RecordBatch:
+        token, n, ending = counted
+        return pa.RecordBatch.from_arrays([pa.array(token.view(np.int64)), pa.array(n.astype(np.int64)),
+                                           pa.array(ending.astype(np.int32))], ["token", "n", "ending"])
 
-    return texts.mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+    return (texts.mapInArrow(count, "token long, n long, ending int").groupBy("token")
+            .agg(F.sum("n").alias("n"), F.max("ending").alias("ending")))
 
 
 class LogBilinear:
-    """Vectors of the words before (near, far) and of the predicted word, with its bias."""
+    """Vectors of the contexts before (near, far) and of the predicted class, with its bias."""
 
     def __init__(self, near: np.ndarray, far: np.ndarray, word: np.ndarray, bias: np.ndarray):
         self.near, self.far, self.word, self.bias = (np.asarray(w, np.float32) for w in (near, far, word, bias))
 
     @classmethod
-    def unigram(cls, share: np.ndarray, width: int = WIDTH, seed: int = 0) -> LogBilinear:
+    def unigram(cls, share: np.ndarray, contexts: int, width: int = WIDTH, seed: int = 0) -> LogBilinear:
         """A model that starts from each class's share of the tokens."""
         rng = np.random.default_rng(seed)
-        near, far, word = (rng.normal(0, 0.1, (len(share), width)) for _ in range(3))
+        near, far, word = (rng.normal(0, 0.1, (n, width)) for n in (contexts, contexts, len(share)))
         return cls(near, far, word, np.log(share))
 
     @property
@@ -123,7 +147,7 @@ class LogBilinear:
             by_word = _add_rows(w, right[:, None] * context, n)
             np.add.at(by_word, noise, wrong.T @ context)
             by_bias = np.bincount(w, weights=right, minlength=n) + np.bincount(noise, weights=wrong.sum(axis=0), minlength=n)
-            grads = (_add_rows(a, to_context, n), _add_rows(f, to_context, n), by_word, by_bias)
+            grads = (_add_rows(a, to_context, len(self.near)), _add_rows(f, to_context, len(self.far)), by_word, by_bias)
             now = rate * (1 - at / len(order)) / (1 - 0.9 ** step) * np.sqrt(1 - 0.99 ** step)
             for x, g, m, v in zip(self.weights, grads, first, second):
                 g = (g / len(w)).astype(np.float32)
@@ -132,16 +156,17 @@ class LogBilinear:
                 x -= now * m / (np.sqrt(v) + 1e-7)
 
     @cached_property
-    def _tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        near, far = (self.near @ self.word.T + self.bias).astype(float), (self.far @ self.word.T).astype(float)
-        top = [x.max(axis=1, keepdims=True) for x in (near, far)]
-        total = np.exp(near - top[0]) @ np.exp(far - top[1]).T
-        return near.astype(np.float32), far.astype(np.float32), np.log(total) + top[0] + top[1].T
+    def totals(self) -> np.ndarray:
+        """log Z for each pair of near and far contexts."""
+        parts = range(0, len(self.word), SUMMED)
+        near = lambda i: (self.near @ self.word[i:i + SUMMED].T + self.bias[i:i + SUMMED]).astype(float)
+        far = lambda i: (self.far @ self.word[i:i + SUMMED].T).astype(float)
+        top = [np.max([x(i).max(axis=1) for i in parts], axis=0)[:, None] for x in (near, far)]
+        return np.log(sum(np.exp(near(i) - top[0]) @ np.exp(far(i) - top[1]).T for i in parts)) + top[0] + top[1].T
 
     def log_probabilities(self, far: np.ndarray, near: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """Natural logarithm of the probability of each word after the two before it."""
-        by_near, by_far, total = self._tables
-        return by_near[near, word] + by_far[far, word] - total[near, far]
+        """Natural logarithm of the probability of each class after the two contexts before it."""
+        return np.einsum("ij,ij->i", self.near[near] + self.far[far], self.word[word]) + self.bias[word] - self.totals[near, far]
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -150,7 +175,7 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 def _add_rows(at: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
     """Sums of rows by index."""
-    order = np.argsort(at.astype(np.uint16), kind="stable")
+    order = np.argsort(at.astype(np.uint16) if n <= 1 << 16 else at, kind="stable")
     at = at[order]
     first = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
     out = np.zeros((n, rows.shape[1]), np.float32)
@@ -159,37 +184,56 @@ def _add_rows(at: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
 
 
 class Vocabulary:
-    """Frequent tokens in order of hash, with their counts and classes."""
+    """Frequent tokens in order of hash with their counts, and the classes of all words.
 
-    def __init__(self, token: np.ndarray, n: np.ndarray, total: int, distinct: int):
-        order = np.lexsort((token, -n))[:CLASSES]
-        classed = order[token[order] != END]
-        self.classes = np.zeros(len(token), np.int64)
-        self.classes[classed] = np.arange(2, 2 + len(classed))
+    ``endings`` has a row (ending, words, count) for each ending in the training texts.
+    """
+
+    def __init__(self, token: np.ndarray, n: np.ndarray, ending: np.ndarray, endings: np.ndarray):
+        self.token, self.n = token, n
+        self.total, self.distinct = int(endings[:, 2].sum()), int(endings[:, 1].sum())
+        root = int(np.ceil(np.sqrt(self.distinct)))
+        own = np.lexsort((token, -n))
+        own = own[token[own] != END][:OWN * root]
+        self.own, self.groups = 1 + len(own), max(1, ENDINGS * root)
+        self.classes = self.of_ending(ending)
+        grouped = np.zeros((self.own + self.groups, 2))      # words and count of each class
+        np.add.at(grouped, self.of_ending(endings[:, 0]), endings[:, 1:])
+        for at in (own, np.flatnonzero(token == END)):
+            np.subtract.at(grouped, self.classes[at], np.stack([np.ones(len(at)), n[at]], axis=1))
+        # as contexts, only the most frequent words are told apart from others of their ending
+        self.context = np.arange(self.own + self.groups)
+        self.context[self.own:] = CONTEXT_WORDS + np.arange(self.groups) % CONTEXT_ENDINGS
+        self.context[CONTEXT_WORDS:self.own] = self.context[self.classes[own]][CONTEXT_WORDS - 1:]
+        self.classes[own] = np.arange(1, self.own)
         self.classes[token == END] = STOP
-        self.token, self.n, self.total, self.distinct = token, n, total, distinct
-        known = self.classes > 0
-        sizes = np.bincount(self.classes[known], weights=n[known], minlength=2 + len(classed)).astype(float)
-        self.rest = total - sizes.sum() + distinct - known.sum() + 1    # of the shared class: each word's count + 1
-        sizes[OTHER] = total - sizes.sum()
-        self.share = (sizes + 1) / (sizes + 1).sum()
-
-    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        #: what the counts of a class's words, plus one each, and one for words never seen, add up to
+        self.within = np.where(np.arange(len(grouped)) < self.own, 1, grouped.sum(axis=1) + 1)
+        sizes = grouped[:, 1] + 1
+        sizes[1:self.own] += n[own]
+        sizes[STOP] += n[token == END].sum()
+        self.share = sizes / sizes.sum()
+
+    def of_ending(self, ending: np.ndarray) -> np.ndarray:
+        """The class of words with an ending that are none of their own."""
+        return self.own + (mix(ending.astype(np.uint64) + np.uint64(1)) % np.uint64(self.groups)).astype(np.int64)
+
+    def find(self, part: Tokens) -> tuple[np.ndarray, np.ndarray]:
         """(count, class) of each token; count -1 for those that are not frequent."""
+        word = np.where(part.hashes == END, STOP, self.of_ending(part.ending))
         if not len(self.token):
-            return np.full(len(hashes), -1), np.where(hashes == END, STOP, OTHER)
-        at = np.minimum(np.searchsorted(self.token, hashes), len(self.token) - 1)
-        hit = self.token[at] == hashes
-        return np.where(hit, self.n[at], -1), np.where(hit, self.classes[at], np.where(hashes == END, STOP, OTHER))
-
+            return np.full(len(word), -1), word
+        at = np.minimum(np.searchsorted(self.token, part.hashes), len(self.token) - 1)
+        hit = self.token[at] == part.hashes
+        return np.where(hit, self.n[at], -1), np.where(hit, self.classes[at], word)
 
-def contexts(classes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(far, near): classes of the two tokens before each one; the end class before a text begins."""
-    near = np.append(STOP, classes[:-1])
-    near[bounds[:-1]] = STOP
-    far = np.append(STOP, near[:-1])
-    far[bounds[:-1]] = STOP
-    return far, near
+    def before(self, word: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(far, near): contexts of the two tokens before each one; the end before a text begins."""
+        near = np.append(STOP, self.context[word[:-1]])
+        near[bounds[:-1]] = STOP
+        far = np.append(STOP, near[:-1])
+        far[bounds[:-1]] = STOP
+        return far, near
 
 
 def frequent_tokens(counts: DataFrame, most: int = FREQUENT) -> Vocabulary:
@@ -205,23 +249,24 @@ def frequent_tokens(counts: DataFrame, most: int = FREQUENT) -> Vocabulary:
     rows = counts.where(size >= least if least is not None else F.lit(False)).toPandas()
     token = rows["token"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(token)
-    return Vocabulary(token[order], rows["n"].to_numpy(np.int64)[order], sum(r["n"] for r in sizes),
-                      sum(r["tokens"] for r in sizes))
+    endings = counts.groupBy("ending").agg(F.count("*"), F.sum("n")).collect()      # two bytes: at most 65,536
+    return Vocabulary(token[order], rows["n"].to_numpy(np.int64)[order], rows["ending"].to_numpy(np.int64)[order],
+                      np.array(sorted(map(tuple, endings)), np.int64).reshape(-1, 3))
 
 
 def fit_model(texts: DataFrame, vocabulary: Vocabulary, part: Column, rounds: int = ROUNDS, seed: int = 0) -> LogBilinear:
     """Train on ``texts`` (text) in ``rounds``; ``part`` gives the round of each text, from 0."""
-    model = LogBilinear.unigram(vocabulary.share, seed=seed)
+    model = LogBilinear.unigram(vocabulary.share, CONTEXT_WORDS + CONTEXT_ENDINGS, seed=seed)
     shapes = [w.shape for w in model.weights]
     for k in range(rounds):
         def train(batches: Iterator[pa.RecordBatch], model: LogBilinear = model) -> Iterator[pa.RecordBatch]:
             own, seen = LogBilinear(*(w.copy() for w in model.weights)), 0
             for batch in batches:
-                for _, bounds, hashes in tokens(batch.column(0)):
-                    if len(hashes):
-                        word = vocabulary.find(hashes)[1]
-                        own.train(*contexts(word, bounds), word, vocabulary.share, seed + seen)
-                        seen += len(hashes)
+                for part in tokens(batch.column(0)):
+                    if len(part.hashes):
+                        word = vocabulary.find(part)[1]
+                        own.train(*vocabulary.before(word, part.bounds), word, vocabulary.share, seed + seen)
+                        seen += len(word)
             if seen:
                 yield as_batch(own.weights, seen)
 
@@ -264,19 +309,21 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text", key: str
     rows = docs.select(F.col(key).alias("key"), F.coalesce(training, F.lit(False)).alias("training"), F.col(text).alias("text"))
     learned = rows.where("training").select("text")
     count_tokens(learned).write.parquet(f"{folder}/counts")
-    counts = spark.read.schema("token long, n long").parquet(f"{folder}/counts")
+    counts = spark.read.schema("token long, n long, ending int").parquet(f"{folder}/counts")
     words = frequent_tokens(counts)
     model = fit_model(learned, words, F.pmod(F.xxhash64(F.lit(seed), F.coalesce("text", F.lit(""))), F.lit(ROUNDS)), seed=seed)
 
+    model.totals    # computed here, once, and sent along
+    within = np.log10(words.within)
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, bounds, hashes in tokens(batch.column(2)):
-                n, word = words.find(hashes)
+            for first, bounds, hashes, ending in tokens(batch.column(2)):
+                n, word = words.find(Tokens(first, bounds, hashes, ending))
                 known = n >= 0
-                by_model = model.log_probabilities(*contexts(word, bounds), word) / np.log(10)
+                by_model = model.log_probabilities(*words.before(word, bounds), word) / np.log(10)
                 by_count = np.where(known, np.log10(np.maximum(n, 0) + 1.0), 0)
-                other = word == OTHER
-                by_model = by_model + other * (by_count - np.log10(words.rest))
+                by_model = by_model + np.where(word >= words.own, by_count, 0) - within[word]
                 here = [np.add.reduceat(x, bounds[:-1]) for x in (by_model, by_count, known.astype(np.int64))]
                 rare = np.flatnonzero(~known)
                 ends = np.searchsorted(rare, bounds).astype(np.int32)

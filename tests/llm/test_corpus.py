@@ -209,11 +209,35 @@ def test_model_is_normalised_and_better_than_counts(spark):
     held_out = [r for r in out if 250 <= r["doc_id"] < 300]
     assert sum(r["score"] for r in held_out) > sum(r["base_score"] for r in held_out)
 
-    model = language_model.LogBilinear.unigram(np.full(30, 1 / 30))
+    model = language_model.LogBilinear.unigram(np.full(30, 1 / 30), 30)
     every = np.arange(30)
     assert np.exp(model.log_probabilities(np.full(30, 3), np.full(30, 4), every)).sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_every_counted_word_has_a_place():
+    rng = np.random.default_rng(3)
+    texts = pa.array([" ".join(f"w{int(x)}{'abcdefg'[int(x) % 7]}" for x in rng.zipf(1.3, 3000) % 20_000) for _ in range(4)] + ["", None])
+    part = next(language_model.tokens(texts))
+    token, at, n = np.unique(part.hashes, return_index=True, return_counts=True)
+    ending, inverse = np.unique(part.ending[at], return_inverse=True)
+    endings = np.stack([ending, np.bincount(inverse), np.bincount(inverse, weights=n)], axis=1).astype(np.int64)
+    known = language_model.Vocabulary(token, n, part.ending[at], endings)
+    assert known.total == len(part.hashes) and known.distinct == len(token) > 1000
+    assert known.context.max() < language_model.CONTEXT_WORDS + language_model.CONTEXT_ENDINGS
+    model = language_model.LogBilinear.unigram(known.share, language_model.CONTEXT_WORDS + language_model.CONTEXT_ENDINGS)
+    # all counted words, and one never seen in each class of endings, share the whole probability
+    for far, near in ((0, 0), (3, 700), (999, 5)):
+        classes = np.arange(len(known.share))
+        by_class = np.exp(model.log_probabilities(np.full(len(classes), far), np.full(len(classes), near), classes))
+        place = known.find(language_model.Tokens(0, np.array([0, len(token)]), token, part.ending[at]))[1]
+        words = by_class[place] * np.where(place >= known.own, n + 1, 1) / known.within[place]
+        assert words.sum() + (by_class / known.within)[known.own:].sum() == pytest.approx(1, abs=1e-4)
+    # with only the most frequent words at hand, all others keep their classes
+    some = n >= np.sort(n)[-400]
+    fewer = language_model.Vocabulary(token[some], n[some], part.ending[at][some], endings)
+    assert (fewer.find(part)[1] == known.find(part)[1]).all() and (fewer.within == known.within).all()
+
+
 @pytest.fixture(scope="module")
 def tokenizer_path():
     if "TOKENIZER_DIR" not in os.environ:
