@@ -157,6 +157,22 @@ def evaluate(df: DataFrame, kernel, state: dict, key: str) -> float:
     return r["s"] / r["n"] if r["n"] else float("nan")
 
 
+def measure(df: DataFrame, kernel, state: dict) -> np.ndarray:
+    """The sums of ``kernel.measures`` over all rows of ``df``, in one pass; empty without rows."""
+    b = df.sparkSession.sparkContext.broadcast(pack(state))
+
+    def run(batches):
+        params, extra = params_of(unpack(b.value))
+        parts = [kernel.measures(params, extra, kernel.arrays(pdf)) for pdf in batches if len(pdf)]
+        if parts:
+            yield pd.DataFrame({"sums": [np.sum(parts, axis=0)]})
+
+    sums = df.mapInPandas(run, "sums array<double>").select(F.posexplode("sums").alias("at", "x"))
+    rows = sums.groupBy("at").agg(F.sum("x").alias("x")).collect()
+    b.unpersist()
+    return np.array([r["x"] for r in sorted(rows, key=lambda r: r["at"])])
+
+
 def initial_state(params: dict, extra: dict | None = None) -> dict:
     st = {f"p_{k}": v for k, v in params.items()}
     st.update({f"s_{k}": v for k, v in (extra or {}).items()})
@@ -174,10 +190,13 @@ def params_of(state: dict) -> tuple[dict, dict]:
 def fit(train: DataFrame, kernel, params: dict, extra: dict | None, *, key: str, rounds: int,
         cfg: AdamConfig, seed: int = 42, local_epochs: int = 1, batch_size: int = 32,
         n_shards: int | None = None, validation: DataFrame | None = None, patience: int | None = None,
-        shard_rows: int = SHARD_ROWS):
+        shard_rows: int = SHARD_ROWS, measured: list | None = None):
     """Train for up to ``rounds`` rounds; keep the state with the lowest validation loss, or training
     loss if there are no validation rows.
 
+    ``measured`` gets the kernel's measures of the training and the validation rows after each round; the
+    first two, loss and rows, then make up both losses.
+
     Returns (best state, history rows ``(epoch, train_loss, val_loss)``)."""
     if not n_shards:
         n = train.count()
@@ -191,7 +210,12 @@ def fit(train: DataFrame, kernel, params: dict, extra: dict | None, *, key: str,
         state, tr, _ = run_round(shards, kernel, state, cfg, key, seed, r, local_epochs, batch_size)
         # Training loss: row-weighted mean over the training split during the round's last
         # local epoch (the usual epoch loss); validation loss: the averaged model on the val split.
-        vl = evaluate(val, kernel, state, key) if val is not None else tr
+        if measured is not None:
+            sums = [measure(part, kernel, state) if part is not None else np.zeros(0) for part in (shards, val)]
+            measured.append(sums)
+            tr, vl = (s[0] / s[1] if len(s) else float("nan") for s in sums)
+        else:
+            vl = evaluate(val, kernel, state, key) if val is not None else tr
         if math.isnan(vl):      # no validation rows: the training loss decides
             val, vl = None, tr
         history.append((r + 1, tr, vl))
