@@ -15,6 +15,7 @@ the exact similarity decides.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -80,8 +81,11 @@ def bands_of(size: np.ndarray) -> np.ndarray:
 
 
 def bit_sketches(row: np.ndarray, runs: np.ndarray, size: np.ndarray) -> pa.Array:
-    """For each text the parity of its shingles in 4 ** (band + 2) cells, 256 at least, as bits."""
-    bits = np.maximum(4 ** (bands_of(size) + 2), 256)
+    """For each text the parity of its shingles in 4 ** (band + 1) cells, 256 at least, as bits.
+
+    There are more cells than shingles, so texts with half of their shingles in common are told apart.
+    """
+    bits = np.maximum(4 ** (bands_of(size) + 1), 256)
     start = np.concatenate([[0], np.cumsum(bits)])
     held = np.bincount(start[row] + (runs & (bits[row] - 1).astype(np.uint64)).astype(np.int64), minlength=start[-1])
     packed = np.packbits((held & 1).astype(np.uint8))
@@ -184,7 +188,8 @@ def _near_rest(left: DataFrame, known: DataFrame, percent: int, most: int | None
     """Near pairs in the buckets ``left`` (band, node, root, main) of texts whose root is not ``main`` with all others,
     or with the nearest ``most`` of each block.
 
-    Both sides are cut into blocks, and every two blocks meet in a task.
+    Both sides are cut into blocks, and every two blocks meet in a task.  The result (a, b, band) also has a row with
+    only the ``band`` for each bucket in which a text may have more near ones than ``most``.
     """
     apart = F.count(F.when(F.col("root") != F.col("main"), 1))
     sizes = left.groupBy("band").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"), F.ceil(apart / BLOCK).alias("apart_blocks"))
@@ -194,24 +199,27 @@ def _near_rest(left: DataFrame, known: DataFrame, percent: int, most: int | None
     everyone = rows.select("band", "node", "root", own("blocks").alias("j"), each("apart_blocks").alias("i"), F.lit(False).alias("apart"))
     others = rows.where("root != main").select("band", "node", "root", each("blocks").alias("j"), own("apart_blocks").alias("i"),
                                                F.lit(True).alias("apart"))
-    met = everyone.unionByName(others).select(F.xxhash64("band", "i", "j").alias("meeting"), "apart", "node", "root")
+    met = everyone.unionByName(others).select(F.xxhash64("band", "i", "j").alias("meeting"), "apart", "band", "node", "root")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def meet() -> pa.RecordBatch:
-            found = [(min(p), max(p)) for p in near_pairs(*sides, percent, most)] if all(sides) else []
-            return pa.RecordBatch.from_arrays([pa.array([p[k] for p in found], pa.int64()) for k in (0, 1)], ["a", "b"])
+            near = near_pairs(*sides, percent, most) if all(sides) else []
+            found = [(min(p), max(p), None) for p in near]
+            if most and near and max(Counter(a for a, _ in near).values()) >= most:
+                found.append((None, None, bucket))
+            return pa.RecordBatch.from_arrays([pa.array([p[k] for p in found], pa.int64()) for k in range(3)], ["a", "b", "band"])
 
-        last, sides = None, ([], [])
+        last, bucket, sides = None, None, ([], [])
         for batch in batches:
-            for meeting, apart, *text in zip(*(c.to_pylist() for c in batch.columns)):
+            for meeting, apart, band, *text in zip(*(c.to_pylist() for c in batch.columns)):
                 if meeting != last:
                     yield meet()
-                    last, sides = meeting, ([], [])
+                    last, bucket, sides = meeting, band, ([], [])
                 sides[not apart].append(text)
         yield meet()
 
-    return (met.join(known, "node").select("meeting", "apart", "node", "root", "size", "sketch")
-            .repartition("meeting").sortWithinPartitions("meeting").mapInArrow(run, "a long, b long").distinct())
+    return (met.join(known, "node").select("meeting", "apart", "band", "node", "root", "size", "sketch")
+            .repartition("meeting").sortWithinPartitions("meeting").mapInArrow(run, "a long, b long, band long").distinct())
 
 
 def _exact(pairs: DataFrame, hashed: DataFrame, known: DataFrame, percent: int) -> DataFrame:
@@ -294,16 +302,21 @@ def similar_texts(docs: DataFrame, text: str = "text", key: str = "doc_id", perc
              .where(F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent).select("a", "b"))
     links = staged(_exact(_near(tried, known, percent), hashed, known, percent), "links")
     roots = connected_components(links)
-    # then those outside the component with the nearest others, and what is still outside with all
+    # then those outside the component with the nearest others, and with all where that may have left some out
     for most in (CENTRES, None):
         root = roots.select(F.col("node").alias("linked"), "root")
         main = buckets.join(root, F.col("least") == F.col("linked"), "left").select("band", F.coalesce("root", "least").alias("main"))
         left = (met.where(F.col("n") > CENTRES + 1).join(root, F.col("node") == F.col("linked"), "left")
                 .select("band", "node", F.coalesce("root", "node").alias("root")).join(main, "band"))
-        more = staged(_exact(_near_rest(left, known, percent, most), hashed, known, percent), f"more-links-{most or 'all'}")
+        near = staged(_near_rest(left, known, percent, most), f"near-{most or 'all'}")
+        more = staged(_exact(near.where("a is not null").select("a", "b"), hashed, known, percent), f"more-links-{most or 'all'}")
         if not more.isEmpty():
             links = links.union(more)
             roots = connected_components(links)
+        unfinished = near.where("a is null").select("band")
+        if unfinished.isEmpty():
+            break
+        met = met.join(unfinished, "band", "left_semi")
 
     alone = F.when(F.col("n_shingles") > 0, F.col("node"))
     placed = (sets.select("key", "n_shingles", alone.alias("node")).join(roots.withColumnRenamed("node", "linked"), F.col("node") == F.col("linked"), "left")
