@@ -92,6 +92,12 @@ def test_top_scores_are_exact(spark):
     assert topk.top_inner_products(frame.limit(0), F.lit(True)).count() == 0
 
 
+def test_only_sampled_vectors_are_sorted_for_the_driver(spark):
+    rows = spark.range(0, 5000, 1, 20).selectExpr("id", "array(id) as v")
+    assert topk.spread_rows(rows, 100).count() == 100
+    assert topk.spread_rows(rows.limit(0), 100).count() == 0
+
+
 def test_pivots_spare_evaluations():
     rng = np.random.default_rng(3)
     x = (rng.normal(size=(20, 6))[rng.integers(0, 20, 3000)] * 100 + rng.normal(size=(3000, 6))).astype(np.int64)
