@@ -57,3 +57,17 @@ def test_staged_fit_gives_the_same_steps_as_given_state(spark, odd_dir):
     rows = lambda df: sorted((r.supply_key, r.pos, r.line_no, tuple(r.x)) for r in df.collect())
     assert rows(fitted) == rows(given)
     assert fitted.groupBy("supply_key").agg(F.max("pos").alias("p")).where(F.col("p") > L).count() == 0
+
+
+@pytest.mark.parametrize("errors", [S.profile_errors])
+def test_readings_are_moved_and_stored_before_they_grow_to_vectors(spark, sf_small, monkeypatch, errors):
+    seen = []
+
+    def noting(name):
+        given = getattr(S, name)
+        monkeypatch.setattr(S, name, lambda df, *a, **k: (seen.append(dict(df.dtypes)), given(df, *a, **k))[1])
+
+    noting("stage")
+    noting("first_rows")
+    errors(spark, sf_small)
+    assert len(seen) == 3 and not any(t.startswith("array") for columns in seen for t in columns.values())
