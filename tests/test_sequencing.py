@@ -59,7 +59,7 @@ def test_staged_fit_gives_the_same_steps_as_given_state(spark, odd_dir):
     assert fitted.groupBy("supply_key").agg(F.max("pos").alias("p")).where(F.col("p") > L).count() == 0
 
 
-@pytest.mark.parametrize("errors", [S.profile_errors])
+@pytest.mark.parametrize("errors", [S.profile_errors, S.screen_errors])
 def test_readings_are_moved_and_stored_before_they_grow_to_vectors(spark, sf_small, monkeypatch, errors):
     seen = []
 
