@@ -41,3 +41,21 @@ def test_fit_bounds_the_number_of_shards(spark, monkeypatch):
     best, history = trainer.fit(rows, Mean(), {"w": np.zeros(1)}, {"seen": np.zeros(1)}, key="k", rounds=2,
                                 cfg=trainer.AdamConfig(lr=0.01), block_rows=10)
     assert asked == [(trainer.SHARDS, 5)] and history[1][1] < history[0][1]
+
+
+def test_shards_that_share_a_task_give_the_same_model(spark):
+    rows = spark.range(600).selectExpr("id as k", "cast(id % 7 as double) as x")
+    shards = trainer.shard(rows, "k", 8, 3)
+    start = trainer.initial_state({"w": np.zeros(1)}, {"seen": np.zeros(1)})
+    learn = lambda df: trainer.run_round(df, Mean(), start, trainer.AdamConfig(lr=0.01), "k", 1, 0, 1, 10, 8)
+    (apart, *told), (packed, *same) = learn(shards), learn(shards.coalesce(2))
+    assert told == same and all((apart[k] == packed[k]).all() for k in apart)
+
+
+def test_few_short_rows_take_few_tasks(spark, monkeypatch):
+    tasks, run_round = [], trainer.run_round
+    monkeypatch.setattr(trainer, "run_round", lambda df, *a: tasks.append(df.rdd.getNumPartitions()) or run_round(df, *a))
+    rows = spark.range(600).selectExpr("id as k", "cast(3 as double) as x")
+    trainer.fit(rows, Mean(), {"w": np.zeros(1)}, {"seen": np.zeros(1)}, key="k", rounds=1, cfg=trainer.AdamConfig(lr=0.01),
+                block_rows=20, task_rows=250)
+    assert tasks == [3]
