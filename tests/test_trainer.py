@@ -1,6 +1,7 @@
 """Training rounds: every row is learned from, and more rows bring no more model states."""
 
 import numpy as np
+import pandas as pd
 
 from gridsleuth.operators import trainer
 
@@ -59,3 +60,11 @@ def test_few_short_rows_take_few_tasks(spark, monkeypatch):
     trainer.fit(rows, Mean(), {"w": np.zeros(1)}, {"seen": np.zeros(1)}, key="k", rounds=1, cfg=trainer.AdamConfig(lr=0.01),
                 block_rows=20, task_rows=250)
     assert tasks == [3]
+
+
+def test_a_state_takes_four_bytes_a_number_on_its_way_to_the_driver():
+    state = trainer.initial_state({"w": np.arange(50_000) / 7})
+    shards = pd.DataFrame({"first": [1, 0], "n": [3, 1], "loss": [2.0, 6.0], "state": [trainer.pack(state)] * 2})
+    mean = trainer._average(shards).iloc[0]
+    assert mean["loss"] == 3 and len(mean["state"]) < 3 * 50_000 * 4 + 5000
+    assert np.allclose(trainer.unpack(mean["state"])["p_w"], state["p_w"], rtol=1e-6)
