@@ -31,3 +31,9 @@ def test_top_rows_limit_before_shuffle(spark, sf_small):
     steps = ReadingsPrep.kept(parse_readings(raw))
     plan = _plan(first_rows(steps, 10, order=sequencing.TIME_ORDER))
     assert plan.count("WindowGroupLimit") >= 2
+
+
+def test_patterns_only_choose_the_readings(spark, sf_small):
+    # chosen rows are read by plain casts, and the text of the value is matched as it is
+    casts, chosen = _plan(sequencing.parsed_steps(T.read_table(spark, sf_small, T.READINGS))).split("Filter", 1)
+    assert "RLIKE" not in casts and "RLIKE" in chosen and "replace(" not in chosen
