@@ -46,7 +46,7 @@ def test_only_large_keys_are_sorted_before_the_shuffle(spark):
     assert "LeftAnti" in small and "Sort" not in small and "WindowGroupLimit" not in small
 
 
-@pytest.mark.parametrize("errors", [sequencing.screen_errors])
+@pytest.mark.parametrize("errors", [sequencing.profile_errors, sequencing.screen_errors])
 def test_stored_readings_are_cut_with_the_large_keys_known(spark, sf_small, monkeypatch, errors):
     given, seen = sequencing.first_rows, []
     monkeypatch.setattr(sequencing, "first_rows", lambda *a, **k: (seen.append(k.get("large")), given(*a, **k))[1])
